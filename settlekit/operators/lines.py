@@ -23,6 +23,7 @@ from settlekit.operators.groups import GROUP_KEY, opening_legs, operation_groups
 from settlekit.operators.legs import signed_legs
 from settlekit.operators.payouts import payout_net, payout_reversal_net
 from settlekit.operators.sales import referenced_transactions, sales_detail
+from settlekit.runtime import materialize
 
 W = "decimal(28,2)"
 
@@ -78,16 +79,24 @@ def to_line(df: DataFrame, values: dict[str, Column]) -> DataFrame:
 
 @dataclass
 class StatementInputs:
-    """The tables and period of a statement, with shared intermediate results."""
+    """The tables and period of a statement, with shared intermediate results.
+
+    Operation groups, opening legs and referenced transactions are read by
+    several builders of one statement.  With ``materialize`` (the default)
+    each is computed once into the shared checkpoint folder, so the plan reads
+    them instead of repeating the aggregation and joins in every branch.
+    """
 
     tables: object
     start: str | datetime
     end: str | datetime
+    materialize: bool = True
     _memo: dict = field(default_factory=dict)
 
-    def _get(self, key, build):
+    def _get(self, key, build, shared: bool = False):
         if key not in self._memo:
-            self._memo[key] = build()
+            df = build()
+            self._memo[key] = materialize(df) if shared and self.materialize else df
         return self._memo[key]
 
     @property
@@ -96,15 +105,17 @@ class StatementInputs:
 
     @property
     def groups(self) -> DataFrame:
-        return self._get("groups", lambda: operation_groups(self.legs))
+        return self._get("groups", lambda: operation_groups(self.legs), shared=True)
 
     @property
     def openings(self) -> DataFrame:
-        return self._get("openings", lambda: opening_legs(self.groups, self.legs))
+        return self._get("openings", lambda: opening_legs(self.groups, self.legs), shared=True)
 
     @property
     def referenced(self) -> DataFrame:
-        return self._get("referenced", lambda: referenced_transactions(self.legs, self.tables.transactions))
+        return self._get(
+            "referenced", lambda: referenced_transactions(self.legs, self.tables.transactions), shared=True
+        )
 
     @property
     def payout_orders(self) -> DataFrame:
@@ -185,61 +196,72 @@ def _sale_like_line(base: DataFrame, values: dict[str, Column]) -> DataFrame:
     return to_line(base, common)
 
 
-def sale_lines(inputs: StatementInputs) -> DataFrame:
-    """SELL lines: captured sales whose opening leg is not a reversal, chargeback or hold."""
-    base = _sale_base(inputs).where(
-        F.col("transaction_type").isin(codes.SALE_TRANSACTION_TYPES)
-        & ~F.col("opening_leg_type").isin(codes.SALE_OPENING_EXCLUDED)
-        & F.col("first_ts").isNotNull()
-    )
+def _pick(is_sale: Column, sale: Column, refund: Column) -> Column:
+    return F.when(is_sale, sale).otherwise(refund)
+
+
+def sale_and_refund_lines(inputs: StatementInputs) -> DataFrame:
+    """SELL lines and refund, partial refund and chargeback lines, in one pass over the sale data.
+
+    A SELL line comes from a captured sale whose opening leg is not a
+    reversal, chargeback or hold; a refund line from a void, refund, partial
+    refund or chargeback whose opening leg is a reversal or chargeback, with
+    the components its reversal legs give back.  The two transaction-type sets
+    are disjoint, so one projection with per-row choices builds both.
+    """
+    ttype, opening = F.col("transaction_type"), F.col("opening_leg_type")
+    is_sale = ttype.isin(codes.SALE_TRANSACTION_TYPES) & ~opening.isin(codes.SALE_OPENING_EXCLUDED)
+    is_refund = ttype.isin(codes.REFUND_TRANSACTION_TYPES) & opening.isin(codes.REFUND_OPENING_TYPES)
+    base = _sale_base(inputs).where(F.col("first_ts").isNotNull() & (is_sale | is_refund))
+    s = F.coalesce(is_sale, F.lit(False))
+    refund_label = F.when(ttype.isin("VOID", "REFUND"), F.lit(codes.LABEL_REFUND)).otherwise(ttype)
+    wh = codes.WITHHOLDING_COMPONENTS
     return _sale_like_line(
         base,
         {
-            "operation_type": F.lit(codes.LABEL_SALE),
-            "requested_currency": F.coalesce("requested_currency", F.lit("")),
-            "requested_amount": F.col("requested_amount"),
-            "installments": F.col("installments"),
-            "operation_amount": F.col("principal"),
-            "reserved_amount": nonzero_total(F.col("reserve"), F.col("reserve_release")),
-            "fee": F.col("fee"),
-            "fee_tax": nonzero_total(F.col("fee_vat"), F.col("fee_other_tax")),
-            "retentions": nonzero_total(*[F.col(c) for c in codes.WITHHOLDING_COMPONENTS]),
-            "instalment_fee": F.col("instalment_fee"),
-            "instalment_tax": F.col("instalment_tax"),
-            "interest": nonzero_total(F.col("merchant_interest"), F.col("payer_interest")),
-            "interest_tax": nonzero_total(F.col("interest_vat"), F.col("interest_iibb")),
-            "sales_date": F.col("created_at"),
+            "operation_type": _pick(s, F.lit(codes.LABEL_SALE), refund_label),
+            "requested_currency": _pick(s, F.coalesce("requested_currency", F.lit("")), F.lit("")),
+            "requested_amount": F.when(s, F.col("requested_amount")),
+            "installments": _pick(s, F.col("installments"), F.lit("")),
+            "operation_amount": _pick(s, F.col("principal"), F.col("rev_principal")),
+            "reserved_amount": F.when(s, nonzero_total(F.col("reserve"), F.col("reserve_release"))),
+            "fee": _pick(s, F.col("fee"), F.col("rev_fee")),
+            "fee_tax": _pick(
+                s,
+                nonzero_total(F.col("fee_vat"), F.col("fee_other_tax")),
+                nonzero_total(F.col("rev_fee_vat"), F.col("rev_fee_other_tax")),
+            ),
+            "retentions": _pick(
+                s,
+                nonzero_total(*[F.col(c) for c in wh]),
+                nonzero_total(*[F.col("rev_" + c) for c in wh]),
+            ),
+            "instalment_fee": _pick(s, F.col("instalment_fee"), F.col("rev_instalment_fee")),
+            "instalment_tax": _pick(s, F.col("instalment_tax"), F.col("rev_instalment_tax")),
+            "interest": _pick(
+                s,
+                nonzero_total(F.col("merchant_interest"), F.col("payer_interest")),
+                nonzero_total(F.col("rev_payer_interest"), F.col("rev_merchant_interest")),
+            ),
+            "interest_tax": _pick(
+                s,
+                nonzero_total(F.col("interest_vat"), F.col("interest_iibb")),
+                nonzero_total(F.col("rev_interest_vat"), F.col("rev_interest_iibb")),
+            ),
+            "chargeback_fee": F.when(~s & (ttype == "CHARGEBACK"), F.col("chargeback_fee")),
+            "sales_date": F.when(s, F.col("created_at")),
         },
     )
 
 
+def sale_lines(inputs: StatementInputs) -> DataFrame:
+    """SELL lines: captured sales whose opening leg is not a reversal, chargeback or hold."""
+    return sale_and_refund_lines(inputs).where(F.col("operation_type") == codes.LABEL_SALE)
+
+
 def refund_lines(inputs: StatementInputs) -> DataFrame:
     """REFUND (void or refund), PARTIAL_REFUND and CHARGEBACK lines with what each reversal gives back."""
-    base = _sale_base(inputs).where(
-        F.col("transaction_type").isin(codes.REFUND_TRANSACTION_TYPES)
-        & F.col("opening_leg_type").isin(codes.REFUND_OPENING_TYPES)
-        & F.col("first_ts").isNotNull()
-    )
-    label = F.when(F.col("transaction_type").isin("VOID", "REFUND"), F.lit(codes.LABEL_REFUND)).otherwise(
-        F.col("transaction_type")
-    )
-    return _sale_like_line(
-        base,
-        {
-            "operation_type": label,
-            "requested_currency": F.lit(""),
-            "installments": F.lit(""),
-            "operation_amount": F.col("rev_principal"),
-            "fee": F.col("rev_fee"),
-            "fee_tax": nonzero_total(F.col("rev_fee_vat"), F.col("rev_fee_other_tax")),
-            "retentions": nonzero_total(*[F.col("rev_" + c) for c in codes.WITHHOLDING_COMPONENTS]),
-            "instalment_fee": F.col("rev_instalment_fee"),
-            "instalment_tax": F.col("rev_instalment_tax"),
-            "interest": nonzero_total(F.col("rev_payer_interest"), F.col("rev_merchant_interest")),
-            "interest_tax": nonzero_total(F.col("rev_interest_vat"), F.col("rev_interest_iibb")),
-            "chargeback_fee": F.when(F.col("transaction_type") == "CHARGEBACK", F.col("chargeback_fee")),
-        },
-    )
+    return sale_and_refund_lines(inputs).where(F.col("operation_type") != codes.LABEL_SALE)
 
 
 def _payout_groups(inputs: StatementInputs, document_type: str) -> DataFrame:
@@ -247,7 +269,7 @@ def _payout_groups(inputs: StatementInputs, document_type: str) -> DataFrame:
     return groups.join(inputs.payout_orders, ["account_id", "document_id"], "inner")
 
 
-def payout_line_detail(inputs: StatementInputs) -> DataFrame:
+def payout_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFrame:
     """Typed payout lines (contract columns): one per opening PAYMENT_ORDER leg of a payout group."""
     g = _payout_groups(inputs, codes.DOC_PAYOUT)
     g = g.join(_openings_of(inputs, codes.DOC_PAYOUT), GROUP_KEY, "inner")
@@ -257,7 +279,7 @@ def payout_line_detail(inputs: StatementInputs) -> DataFrame:
         F.lit(codes.LABEL_PAYOUT)
     )
     balance = F.col("balance_before") + F.col("payout_net")
-    return g.select(
+    out = g.select(
         "account_id",
         "payout_id",
         label.alias("operation_type"),
@@ -271,10 +293,11 @@ def payout_line_detail(inputs: StatementInputs) -> DataFrame:
         _available(balance, False).cast(W).alias("available"),
         "account_name",
         "currency",
-    ).distinct()
+    )
+    return out.distinct() if unique else out
 
 
-def payout_refund_line_detail(inputs: StatementInputs) -> DataFrame:
+def payout_refund_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFrame:
     """Typed payout refund lines: payout reversals whose payout is paid out in the period."""
     g = _payout_groups(inputs, codes.DOC_PAYOUT_REVERSION)
     paid = (
@@ -288,7 +311,7 @@ def payout_refund_line_detail(inputs: StatementInputs) -> DataFrame:
         F.col("transfer_type") == codes.SUPPLIER_PAYMENT, F.lit(codes.LABEL_SUPPLIER_PAYOUT_REFUND)
     ).otherwise(F.lit(codes.LABEL_PAYOUT_REFUND))
     balance = F.col("balance_before") + F.col("reversal_net")
-    return g.select(
+    out = g.select(
         "account_id",
         "payout_id",
         label.alias("operation_type"),
@@ -302,7 +325,8 @@ def payout_refund_line_detail(inputs: StatementInputs) -> DataFrame:
         _available(balance, False).cast(W).alias("available"),
         "account_name",
         "currency",
-    ).distinct()
+    )
+    return out.distinct() if unique else out
 
 
 def _payout_like_line(detail: DataFrame) -> DataFrame:
@@ -329,15 +353,15 @@ def _payout_like_line(detail: DataFrame) -> DataFrame:
 
 def payout_lines(inputs: StatementInputs) -> DataFrame:
     """MONEY_TRANSFER and SUPPLIER_MONEY_TRANSFER lines."""
-    return _payout_like_line(payout_line_detail(inputs))
+    return _payout_like_line(payout_line_detail(inputs, unique=False))
 
 
 def payout_refund_lines(inputs: StatementInputs) -> DataFrame:
     """MONEY_TRANSFER_REFUND and SUPPLIER_MONEY_TRANSFER_REFUND lines."""
-    return _payout_like_line(payout_refund_line_detail(inputs))
+    return _payout_like_line(payout_refund_line_detail(inputs, unique=False))
 
 
-def transfer_line_detail(inputs: StatementInputs) -> DataFrame:
+def transfer_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFrame:
     """Typed outgoing transfer lines, on the source account; incoming sides give nothing."""
     transfers = inputs.tables.account_transfers.select(
         F.col("transfer_id").alias("document_id"), F.col("source_account_id").alias("account_id")
@@ -346,7 +370,7 @@ def transfer_line_detail(inputs: StatementInputs) -> DataFrame:
     g = g.join(transfers, ["account_id", "document_id"], "inner")
     g = g.join(_openings_of(inputs, codes.DOC_TRANSFER), GROUP_KEY, "inner")
     balance = F.col("balance_before") + F.col("net")
-    return g.select(
+    out = g.select(
         "account_id",
         F.col("document_id").alias("transfer_id"),
         F.lit(codes.LABEL_TRANSFER).alias("operation_type"),
@@ -359,12 +383,13 @@ def transfer_line_detail(inputs: StatementInputs) -> DataFrame:
         _available(balance, True).cast(W).alias("available"),
         "account_name",
         "currency",
-    ).distinct()
+    )
+    return out.distinct() if unique else out
 
 
 def transfer_lines(inputs: StatementInputs) -> DataFrame:
     """INTERNAL_TRANSFER lines."""
-    d = transfer_line_detail(inputs)
+    d = transfer_line_detail(inputs, unique=False)
     return to_line(
         d,
         {
@@ -385,7 +410,7 @@ def transfer_lines(inputs: StatementInputs) -> DataFrame:
     )
 
 
-def adjustment_line_detail(inputs: StatementInputs) -> DataFrame:
+def adjustment_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFrame:
     """Typed discretionary adjustment lines, shown on the adjustment's account."""
     adjustments = inputs.tables.adjustments.select(
         F.col("adjustment_id").alias("document_id"),
@@ -396,7 +421,7 @@ def adjustment_line_detail(inputs: StatementInputs) -> DataFrame:
     g = g.join(adjustments, "document_id", "inner")
     g = g.join(_openings_of(inputs, codes.DOC_ADJUSTMENT), GROUP_KEY, "inner")
     balance = F.col("balance_before") + F.col("adjustment_amount")
-    return g.select(
+    out = g.select(
         "account_id",
         F.col("document_id").alias("adjustment_id"),
         "shown_account_id",
@@ -409,12 +434,13 @@ def adjustment_line_detail(inputs: StatementInputs) -> DataFrame:
         _available(balance, True).cast(W).alias("available"),
         "account_name",
         "currency",
-    ).distinct()
+    )
+    return out.distinct() if unique else out
 
 
 def adjustment_lines(inputs: StatementInputs) -> DataFrame:
     """DISCRETIONAL_MOVEMENT lines."""
-    d = adjustment_line_detail(inputs)
+    d = adjustment_line_detail(inputs, unique=False)
     return to_line(
         d,
         {
@@ -434,7 +460,7 @@ def adjustment_lines(inputs: StatementInputs) -> DataFrame:
     )
 
 
-def card_request_line_detail(inputs: StatementInputs) -> DataFrame:
+def card_request_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFrame:
     """Typed prepaid-card request lines, shown on the request's account."""
     requests = inputs.tables.card_requests.select(
         F.col("request_id").alias("document_id"), F.col("account_id").alias("shown_account_id")
@@ -443,7 +469,7 @@ def card_request_line_detail(inputs: StatementInputs) -> DataFrame:
     g = g.join(requests, "document_id", "inner")
     g = g.join(_openings_of(inputs, codes.DOC_CARD_REQUEST), GROUP_KEY, "inner")
     balance = F.col("balance_before") + F.col("card_request_amount")
-    return g.select(
+    out = g.select(
         "account_id",
         F.col("document_id").alias("request_id"),
         "shown_account_id",
@@ -455,12 +481,13 @@ def card_request_line_detail(inputs: StatementInputs) -> DataFrame:
         _available(balance, True).cast(W).alias("available"),
         "account_name",
         "currency",
-    ).distinct()
+    )
+    return out.distinct() if unique else out
 
 
 def card_request_lines(inputs: StatementInputs) -> DataFrame:
     """PAYMENT_CARDS lines."""
-    d = card_request_line_detail(inputs)
+    d = card_request_line_detail(inputs, unique=False)
     return to_line(
         d,
         {
@@ -479,7 +506,7 @@ def card_request_lines(inputs: StatementInputs) -> DataFrame:
     )
 
 
-def hold_line_detail(inputs: StatementInputs) -> DataFrame:
+def hold_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFrame:
     """Typed freeze, unfreeze and reserve-release lines, one per leg of a referenced transaction."""
     holds = inputs.legs.where(F.col("leg_type").isin(codes.HOLD_LINE_TYPES)).withColumnRenamed(
         "document_id", "transaction_id"
@@ -500,7 +527,7 @@ def hold_line_detail(inputs: StatementInputs) -> DataFrame:
         + zero_if_null(v)
         - (zero_if_null(F.col("frozen_before")) + zero_if_null(F.col("reserved_before")))
     )
-    return h.select(
+    out = h.select(
         "account_id",
         "transaction_id",
         "order_id",
@@ -513,12 +540,13 @@ def hold_line_detail(inputs: StatementInputs) -> DataFrame:
         "sales_date",
         "account_name",
         "currency",
-    ).distinct()
+    )
+    return out.distinct() if unique else out
 
 
 def hold_lines(inputs: StatementInputs) -> DataFrame:
     """FREEZE, UNFREEZE and RELEASE RESERVE lines."""
-    d = hold_line_detail(inputs)
+    d = hold_line_detail(inputs, unique=False)
     return to_line(
         d,
         {
@@ -540,8 +568,7 @@ def hold_lines(inputs: StatementInputs) -> DataFrame:
 
 
 BUILDERS = [
-    sale_lines,
-    refund_lines,
+    sale_and_refund_lines,
     payout_lines,
     payout_refund_lines,
     transfer_lines,

@@ -4,8 +4,8 @@ Statements are stored per calendar month in ``<store>/statements``,
 partitioned by period and account bucket.  A fingerprint per account and
 month (leg count and an order-independent sum of row hashes) tells which
 months received new, late or corrected legs.  A run recomputes the changed
-(period, bucket) units in one job, overwrites exactly those partitions, and
-only then records their new fingerprints.  A run stopped before the
+(period, bucket) units, one distributed job per changed month, overwrites
+exactly those partitions, and only then records their new fingerprints.  A run stopped before the
 fingerprints are written leaves them stale, so the next run recomputes the
 same units again: resuming is safe and never double-writes.
 """
@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 from datetime import date
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -24,6 +23,7 @@ from settlekit import schemas
 from settlekit.operators.legs import known_accounts
 from settlekit.operators.lines import StatementInputs
 from settlekit.operators.statement import account_statement
+from settlekit.runtime import materialize
 
 ACCOUNT_BUCKETS = 64
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
@@ -79,7 +79,7 @@ def statement_period_refresh(tables, store: str) -> DataFrame:
     spark = tables.ledger.sparkSession
     statements_dir = os.path.join(store, "statements")
     prints_dir = os.path.join(store, "fingerprints")
-    current = month_fingerprints(tables.ledger, tables.accounts)
+    current = materialize(month_fingerprints(tables.ledger, tables.accounts))
     stored = _read_or_none(spark, prints_dir)
     if stored is None:
         changed = current
@@ -89,31 +89,29 @@ def statement_period_refresh(tables, store: str) -> DataFrame:
             ["account_id", "period", "legs", "fingerprint"],
             "left_anti",
         )
-    units = changed.select("period", "account_bucket").distinct()
+    units = materialize(changed.select("period", "account_bucket").distinct())
     periods = sorted(r[0] for r in units.select("period").distinct().collect())
-    if periods:
-        parts = []
-        for period in periods:
-            buckets = units.where(F.col("period") == period).select("account_bucket")
-            ledger = tables.ledger.where(_bucket(F.col("account_id")).isin(
-                [r[0] for r in buckets.collect()]
-            ))
-            inputs = StatementInputs(TablesView(tables, ledger=ledger), f"{period} 00:00:00", f"{_next_month(period)} 00:00:00")
-            parts.append(
-                account_statement(inputs).withColumns(
-                    {"period": F.lit(period), "account_bucket": _bucket(F.col("ledger_account_id"))}
-                )
-            )
-        fresh = reduce(lambda a, b: a.unionByName(b), parts)
+    for period in periods:
+        # One write per changed month: the months of a run are few (bounded by
+        # the calendar, not the data), and each write covers every changed
+        # account bucket of that month in one distributed job.
+        buckets = [r[0] for r in units.where(F.col("period") == period).select("account_bucket").collect()]
+        ledger = tables.ledger.where(_bucket(F.col("account_id")).isin(buckets))
+        start, end = f"{period} 00:00:00", f"{_next_month(period)} 00:00:00"
+        inputs = StatementInputs(TablesView(tables, ledger=ledger), start, end)
+        fresh = account_statement(inputs).withColumns(
+            {"period": F.lit(period), "account_bucket": _bucket(F.col("ledger_account_id"))}
+        )
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("period", "account_bucket")
             .parquet(statements_dir)
         )
-        refreshed_prints = current.join(units, ["period", "account_bucket"], "left_semi")
+        # Fingerprints of a month are recorded only after its statements are written.
         (
-            refreshed_prints.write.mode("overwrite")
+            current.join(units.where(F.col("period") == period), ["period", "account_bucket"], "left_semi")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("period", "account_bucket")
             .parquet(prints_dir)

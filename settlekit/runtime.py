@@ -37,17 +37,35 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     checkpoint directory).  Only a local-mode session without either may fall
     back to a local temporary folder, since there every task shares one disk.
     """
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext's reliable checkpoint folder, set from ``spark.checkpoint.dir`` if needed."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="settlekit-")
         spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    return os.path.join(base, f"{purpose}-{uuid.uuid4().hex}")
+    spark.sparkContext.setCheckpointDir(base)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate results that several parts of one plan read (for
+    example operation groups, read by every statement line builder): later
+    readers scan the checkpoint instead of recomputing the aggregation, and a
+    lost executor does not force recomputation from the ledger.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
