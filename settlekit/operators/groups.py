@@ -16,14 +16,25 @@ from settlekit import codes
 
 GROUP_KEY = ["account_id", "document_id", "document_type", "related_id"]
 
-_v = F.col("signed_amount")
-_t = F.col("leg_type")
-_d = F.col("description")
-_ts = F.col("created_at")
 
+def _v() -> Column:
+    return F.col("signed_amount")
 
-def _max_of(cond: Column, value: Column = _v) -> Column:
-    return F.max(F.when(cond, value))
+
+def _t() -> Column:
+    return F.col("leg_type")
+
+
+def _d() -> Column:
+    return F.col("description")
+
+
+def _ts() -> Column:
+    return F.col("created_at")
+
+
+def _max_of(cond: Column, value: Column | None = None) -> Column:
+    return F.max(F.when(cond, _v() if value is None else value))
 
 
 def _sale_reversal_of(code: str) -> Column:
@@ -33,13 +44,13 @@ def _sale_reversal_of(code: str) -> Column:
     """
     cond = None
     for rtype in codes.SALE_REVERSAL_TYPES:
-        one = (_t == rtype) & _d.ilike(f"{rtype} {code}%")
+        one = (_t() == rtype) & _d().ilike(f"{rtype} {code}%")
         cond = one if cond is None else (cond | one)
     return cond
 
 
 def _payout_reversal() -> Column:
-    return _t.isin(codes.PAYOUT_REVERSAL_TYPES)
+    return _t().isin(codes.PAYOUT_REVERSAL_TYPES)
 
 
 def reversal_conditions() -> dict[str, Column]:
@@ -48,11 +59,11 @@ def reversal_conditions() -> dict[str, Column]:
     # Every payout-reversal leg competes for the reversed principal; its fee and
     # fee VAT are named in the description.
     conds["rev_principal"] = conds["rev_principal"] | _payout_reversal()
-    conds["rev_fee"] = conds["rev_fee"] | (_payout_reversal() & _d.ilike(codes.PAYOUT_REVERSAL_FEE_PATTERN))
+    conds["rev_fee"] = conds["rev_fee"] | (_payout_reversal() & _d().ilike(codes.PAYOUT_REVERSAL_FEE_PATTERN))
     conds["rev_fee_vat"] = conds["rev_fee_vat"] | (
-        _payout_reversal() & _d.ilike(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)
+        _payout_reversal() & _d().ilike(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)
     )
-    conds["rev_payout_iibb"] = (_t == codes.DOC_PAYOUT_REVERSION) & _d.ilike(
+    conds["rev_payout_iibb"] = (_t() == codes.DOC_PAYOUT_REVERSION) & _d().ilike(
         codes.DOC_PAYOUT_REVERSION + codes.PAYOUT_REVERSAL_IIBB_SUFFIX
     )
     return conds
@@ -62,40 +73,40 @@ def component_aggregates() -> list[Column]:
     """Named aggregate expressions of every group component."""
     aggs = [
         F.count(F.lit(1)).alias("legs"),
-        F.min(_ts).alias("first_ts"),
-        _max_of(_t.isin(codes.PRINCIPAL_TIME_TYPES), _ts).alias("principal_ts"),
-        F.sum(F.when(~_t.isin(codes.HOLD_TYPES), _v)).alias("net"),
-        F.coalesce(F.sum(F.when(_t.isin(codes.TRANSFER_TAX_TYPES), _v)), F.lit(0))
+        F.min(_ts()).alias("first_ts"),
+        _max_of(_t().isin(codes.PRINCIPAL_TIME_TYPES), _ts()).alias("principal_ts"),
+        F.sum(F.when(~_t().isin(codes.HOLD_TYPES), _v())).alias("net"),
+        F.coalesce(F.sum(F.when(_t().isin(codes.TRANSFER_TAX_TYPES), _v())), F.lit(0))
         .cast("decimal(28,2)")
         .alias("transfer_tax"),
-        _max_of(_t.isin(codes.PRINCIPAL_TYPES)).alias("principal"),
-        _max_of(_t.isin(codes.FEE_TYPES)).alias("fee"),
-        _max_of(_t.isin(codes.FEE_VAT_TYPES)).alias("fee_vat"),
+        _max_of(_t().isin(codes.PRINCIPAL_TYPES)).alias("principal"),
+        _max_of(_t().isin(codes.FEE_TYPES)).alias("fee"),
+        _max_of(_t().isin(codes.FEE_VAT_TYPES)).alias("fee_vat"),
     ]
-    aggs += [_max_of(_t == code).alias(name) for name, code in codes.SINGLE_CODE_COMPONENTS.items()]
+    aggs += [_max_of(_t() == code).alias(name) for name, code in codes.SINGLE_CODE_COMPONENTS.items()]
     rev = reversal_conditions()
     aggs += [_max_of(cond).alias(name) for name, cond in rev.items()]
-    aggs.append(_max_of(rev["rev_principal"], _ts).alias("rev_ts"))
+    aggs.append(_max_of(rev["rev_principal"], _ts()).alias("rev_ts"))
     # Per-family components of the documents that are not sales.
     aggs += [
-        _max_of(_t.isin(codes.PAYOUT_PRINCIPAL_TYPES)).alias("payout_amount"),
-        _max_of(_t.isin(codes.PAYOUT_TIME_TYPES), _ts).alias("payout_time"),
-        _max_of(_t.isin(codes.PAYOUT_FEE_TYPES)).alias("payout_fee"),
-        _max_of(_t.isin(codes.PAYOUT_FEE_VAT_TYPES)).alias("payout_fee_vat"),
+        _max_of(_t().isin(codes.PAYOUT_PRINCIPAL_TYPES)).alias("payout_amount"),
+        _max_of(_t().isin(codes.PAYOUT_TIME_TYPES), _ts()).alias("payout_time"),
+        _max_of(_t().isin(codes.PAYOUT_FEE_TYPES)).alias("payout_fee"),
+        _max_of(_t().isin(codes.PAYOUT_FEE_VAT_TYPES)).alias("payout_fee_vat"),
         _max_of(_payout_reversal()).alias("payout_reversal_amount"),
-        _max_of(_payout_reversal(), _ts).alias("payout_reversal_time"),
-        _max_of(_payout_reversal() & _d.ilike(codes.PAYOUT_REVERSAL_FEE_PATTERN)).alias("payout_reversal_fee"),
-        _max_of(_payout_reversal() & _d.ilike(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)).alias(
+        _max_of(_payout_reversal(), _ts()).alias("payout_reversal_time"),
+        _max_of(_payout_reversal() & _d().ilike(codes.PAYOUT_REVERSAL_FEE_PATTERN)).alias("payout_reversal_fee"),
+        _max_of(_payout_reversal() & _d().ilike(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)).alias(
             "payout_reversal_fee_vat"
         ),
-        F.sum(F.when(_payout_reversal(), _v)).alias("payout_reversal_net"),
-        _max_of(_t == codes.DOC_TRANSFER).alias("transfer_amount"),
-        _max_of(_t == codes.DOC_TRANSFER, _ts).alias("transfer_time"),
-        _max_of(_t == "ACCOUNT_TRANSFER_COMISSION").alias("transfer_fee"),
-        _max_of(_t == codes.DOC_ADJUSTMENT).alias("adjustment_amount"),
-        _max_of(_t == codes.DOC_ADJUSTMENT, _ts).alias("adjustment_time"),
-        _max_of(_t == codes.DOC_CARD_REQUEST).alias("card_request_amount"),
-        _max_of(_t == codes.DOC_CARD_REQUEST, _ts).alias("card_request_time"),
+        F.sum(F.when(_payout_reversal(), _v())).alias("payout_reversal_net"),
+        _max_of(_t() == codes.DOC_TRANSFER).alias("transfer_amount"),
+        _max_of(_t() == codes.DOC_TRANSFER, _ts()).alias("transfer_time"),
+        _max_of(_t() == "ACCOUNT_TRANSFER_COMISSION").alias("transfer_fee"),
+        _max_of(_t() == codes.DOC_ADJUSTMENT).alias("adjustment_amount"),
+        _max_of(_t() == codes.DOC_ADJUSTMENT, _ts()).alias("adjustment_time"),
+        _max_of(_t() == codes.DOC_CARD_REQUEST).alias("card_request_amount"),
+        _max_of(_t() == codes.DOC_CARD_REQUEST, _ts()).alias("card_request_time"),
     ]
     return aggs
 
