@@ -576,3 +576,155 @@ BUILDERS = [
     card_request_lines,
     hold_lines,
 ]
+
+
+# DuckDB checks of the typed line builders; {start} .. {end} is the period.
+_LINE_LEGS = """
+WITH legs AS (
+  SELECT l.account_id, l.document_id, l.document_type, coalesce(l.related_transaction_id, l.document_id) AS related_id,
+         l.leg_type, l.description, CASE WHEN l.direction = 'NC' THEN l.amount ELSE -l.amount END AS v,
+         l.balance_before, l.frozen_before, l.reserved_before, l.created_at
+  FROM ledger l JOIN accounts a ON a.account_id = l.account_id
+  WHERE l.created_at BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{end}'
+), holds AS (
+  SELECT account_id, document_id, document_type, related_id,
+         coalesce(max(CASE WHEN leg_type = 'RESERVE_FUND' THEN v END), 0)
+           + coalesce(max(CASE WHEN leg_type = 'RELEASE_RESERVE_FUND' THEN v END), 0) AS res,
+         sum(CASE WHEN leg_type NOT IN ('FREEZE_FUND', 'UNFREEZE_FUND', 'RESERVE_FUND', 'RELEASE_RESERVE_FUND')
+                  THEN v END) AS net,
+         min(created_at) AS first_ts
+  FROM legs GROUP BY ALL
+)
+"""
+
+PAYOUT_LINES_SQL = _LINE_LEGS + """
+, g AS (
+  SELECT account_id, document_id, document_type, related_id, min(created_at) AS first_ts,
+    max(CASE WHEN leg_type IN ('PAYMENT_ORDER', 'PAYMENT_ORDER_SUPPLIER', 'PAYMENT_ORDER_REVERSION')
+             THEN created_at END) AS operation_time,
+    max(CASE WHEN leg_type IN ('PAYMENT_ORDER', 'PAYMENT_ORDER_SUPPLIER') THEN v END) AS amount,
+    max(CASE WHEN leg_type IN ('PAYMENT_ORDER_POL_COMMISION', 'PAYMENT_ORDER_POL_COMMISION_SUPPLIER') THEN v END) AS fee,
+    max(CASE WHEN leg_type IN ('IVA_PAYMENT_ORDER_POL_COMMISION', 'IVA_PAYMENT_ORDER_POL_COMMISION_SUPPLIER')
+             THEN v END) AS fee_tax,
+    max(CASE WHEN leg_type = 'IIBB_PAYMENT_ORDER_POL_COMMISION' THEN v END) AS retentions
+  FROM legs WHERE document_type = 'PAYMENT_ORDER' GROUP BY ALL
+), nets AS (
+  SELECT account_id, document_id, sum(v) AS net FROM legs
+  WHERE document_type = 'PAYMENT_ORDER'
+    AND leg_type NOT IN ('PAYMENT_ORDER_REVERSION', 'PAYMENT_ORDER_SUPPLIER_REVERSION')
+  GROUP BY ALL
+)
+SELECT DISTINCT g.account_id, p.payout_id,
+  CASE WHEN p.transfer_type = 'SUPPLIER_PAYMENT' THEN 'SUPPLIER_MONEY_TRANSFER' ELSE 'MONEY_TRANSFER' END
+    AS operation_type,
+  g.operation_time, g.amount, g.fee, g.fee_tax, g.retentions, n.net, o.balance_before + n.net AS balance,
+  o.balance_before + n.net - coalesce(o.frozen_before, 0) - coalesce(o.reserved_before, 0) AS available
+FROM g
+JOIN payout_orders p ON p.account_id = g.account_id AND CAST(p.payout_id AS VARCHAR) = g.document_id
+JOIN legs o ON o.account_id = g.account_id AND o.document_id = g.document_id AND o.created_at = g.first_ts
+           AND o.leg_type = 'PAYMENT_ORDER'
+JOIN nets n ON n.account_id = g.account_id AND n.document_id = g.document_id
+"""
+
+PAYOUT_REFUND_LINES_SQL = _LINE_LEGS + """
+, marked AS (
+  SELECT *, leg_type IN ('PAYMENT_ORDER_REVERSION', 'PAYMENT_ORDER_SUPPLIER_REVERSION') AS p FROM legs
+), g AS (
+  SELECT account_id, document_id, document_type, related_id, min(created_at) AS first_ts,
+    max(CASE WHEN p THEN created_at END) AS operation_time,
+    max(CASE WHEN p THEN v END) AS amount,
+    max(CASE WHEN p AND description ILIKE '%PAYMENT_ORDER_POL_COMMISION%' THEN v END) AS fee,
+    max(CASE WHEN p AND description ILIKE '%IVA_PAYMENT_ORDER_POL_COMMISION%' THEN v END) AS fee_tax,
+    max(CASE WHEN leg_type = 'PAYMENT_ORDER_REVERSION'
+              AND description ILIKE leg_type || '%IIBB_PAYMENT_ORDER_POL_COMMISION%' THEN v END) AS retentions
+  FROM marked WHERE document_type = 'PAYMENT_ORDER_REVERSION' GROUP BY ALL
+), nets AS (
+  SELECT account_id, document_id, sum(v) AS net FROM marked
+  WHERE document_type = 'PAYMENT_ORDER_REVERSION' AND p GROUP BY ALL
+)
+SELECT DISTINCT g.account_id, po.payout_id,
+  CASE WHEN po.transfer_type = 'SUPPLIER_PAYMENT' THEN 'SUPPLIER_MONEY_TRANSFER_REFUND' ELSE 'MONEY_TRANSFER_REFUND' END
+    AS operation_type,
+  g.operation_time, g.amount, g.fee, g.fee_tax, g.retentions, n.net, o.balance_before + n.net AS balance,
+  o.balance_before + n.net - coalesce(o.frozen_before, 0) - coalesce(o.reserved_before, 0) AS available
+FROM g
+JOIN payout_orders po ON po.account_id = g.account_id AND CAST(po.payout_id AS VARCHAR) = g.document_id
+JOIN legs o ON o.account_id = g.account_id AND o.document_id = g.document_id AND o.created_at = g.first_ts
+           AND o.leg_type = 'PAYMENT_ORDER_REVERSION'
+JOIN nets n ON n.account_id = g.account_id AND n.document_id = g.document_id
+WHERE EXISTS (SELECT 1 FROM legs x WHERE x.account_id = g.account_id AND x.document_id = g.document_id
+              AND x.document_type = 'PAYMENT_ORDER')
+"""
+
+TRANSFER_LINES_SQL = _LINE_LEGS + """
+, g AS (
+  SELECT account_id, document_id, document_type, related_id,
+    max(CASE WHEN leg_type = 'ACCOUNT_TRANSFER' THEN created_at END) AS operation_time,
+    max(CASE WHEN leg_type = 'ACCOUNT_TRANSFER' THEN v END) AS amount,
+    max(CASE WHEN leg_type = 'ACCOUNT_TRANSFER_COMISSION' THEN v END) AS fee,
+    nullif(coalesce(sum(CASE WHEN leg_type IN ('TAX_LAW_25413_DEBIT', 'TAX_LAW_25413_CREDIT',
+                                               'IIBB_ACCOUNT_TRANSFER_COMISSION') THEN v END), 0), 0) AS retentions
+  FROM legs WHERE document_type = 'ACCOUNT_TRANSFER' GROUP BY ALL
+)
+SELECT DISTINCT g.account_id, g.document_id AS transfer_id, 'INTERNAL_TRANSFER' AS operation_type, g.operation_time,
+  g.amount, g.fee, g.retentions, nullif(coalesce(h.net, 0), 0) AS net, o.balance_before + h.net AS balance,
+  o.balance_before + h.net + h.res - coalesce(o.frozen_before, 0) - coalesce(o.reserved_before, 0) AS available
+FROM g
+JOIN holds h USING (account_id, document_id, document_type, related_id)
+JOIN account_transfers t ON t.transfer_id = g.document_id AND t.source_account_id = g.account_id
+JOIN legs o ON o.account_id = g.account_id AND o.document_id = g.document_id AND o.created_at = h.first_ts
+           AND o.leg_type = 'ACCOUNT_TRANSFER'
+"""
+
+ADJUSTMENT_LINES_SQL = _LINE_LEGS + """
+, g AS (
+  SELECT account_id, document_id, document_type, related_id,
+    max(CASE WHEN leg_type = 'DISCRETIONARY' THEN created_at END) AS operation_time,
+    max(CASE WHEN leg_type = 'DISCRETIONARY' THEN v END) AS amount
+  FROM legs WHERE document_type = 'DISCRETIONARY' GROUP BY ALL
+)
+SELECT DISTINCT g.account_id, d.adjustment_id, d.account_id AS shown_account_id, d.description,
+  'DISCRETIONAL_MOVEMENT' AS operation_type, g.operation_time, g.amount, g.amount AS net,
+  o.balance_before + g.amount AS balance,
+  o.balance_before + g.amount + h.res - coalesce(o.frozen_before, 0) - coalesce(o.reserved_before, 0) AS available
+FROM g
+JOIN holds h USING (account_id, document_id, document_type, related_id)
+JOIN adjustments d ON d.adjustment_id = g.document_id
+JOIN legs o ON o.account_id = g.account_id AND o.document_id = g.document_id AND o.created_at = h.first_ts
+           AND o.leg_type = 'DISCRETIONARY'
+"""
+
+CARD_REQUEST_LINES_SQL = _LINE_LEGS + """
+, g AS (
+  SELECT account_id, document_id, document_type, related_id,
+    max(CASE WHEN leg_type = 'PAYMENT_CARD_REQUEST' THEN created_at END) AS operation_time,
+    max(CASE WHEN leg_type = 'PAYMENT_CARD_REQUEST' THEN v END) AS principal
+  FROM legs WHERE document_type = 'PAYMENT_CARD_REQUEST' GROUP BY ALL
+)
+SELECT DISTINCT g.account_id, c.request_id, c.account_id AS shown_account_id, 'PAYMENT_CARDS' AS operation_type,
+  g.operation_time, h.net AS amount, h.net, o.balance_before + g.principal AS balance,
+  o.balance_before + g.principal + h.res - coalesce(o.frozen_before, 0) - coalesce(o.reserved_before, 0) AS available
+FROM g
+JOIN holds h USING (account_id, document_id, document_type, related_id)
+JOIN card_requests c ON c.request_id = g.document_id
+JOIN legs o ON o.account_id = g.account_id AND o.document_id = g.document_id AND o.created_at = h.first_ts
+           AND o.leg_type = 'PAYMENT_CARD_REQUEST'
+"""
+
+HOLD_LINES_SQL = _LINE_LEGS + """
+, referenced AS (
+  SELECT DISTINCT n.account_id, t.transaction_id, t.order_id, t.created_at AS sales_date
+  FROM legs n JOIN transactions t ON t.transaction_id = n.related_id
+  WHERE n.document_type IN ('ORDER', 'REVERSION')
+)
+SELECT DISTINCT l.account_id, r.transaction_id, r.order_id,
+  CASE WHEN l.leg_type = 'FREEZE_FUND' THEN 'FREEZE' WHEN l.leg_type = 'RELEASE_RESERVE_FUND' THEN 'RELEASE RESERVE'
+       ELSE 'UNFREEZE' END AS operation_type,
+  l.created_at AS operation_time, l.v AS amount,
+  nullif(CASE WHEN l.leg_type = 'RELEASE_RESERVE_FUND' THEN l.v ELSE 0 END, 0) AS reserved,
+  l.balance_before AS balance,
+  l.balance_before + coalesce(l.v, 0) - coalesce(l.frozen_before, 0) - coalesce(l.reserved_before, 0) AS available,
+  r.sales_date
+FROM legs l JOIN referenced r ON r.account_id = l.account_id AND r.transaction_id = l.document_id
+WHERE l.leg_type IN ('FREEZE_FUND', 'UNFREEZE_FUND', 'RELEASE_RESERVE_FUND')
+"""
