@@ -48,6 +48,7 @@ def balance_continuity_check(ledger: DataFrame) -> DataFrame:
         time_bucket("created_at"),
         [F.col("created_at")],
         {"prev": F.struct(F.col("tied").alias("tied"), F.col("balance_before").alias("balance"), step.alias("step"))},
+        materialize_input=True,
     )
     expected = (F.col("prev.balance") + F.col("prev.step")).cast("decimal(28,2)")
     checked = with_prev.where(~F.col("tied") & F.col("prev").isNotNull() & ~F.col("prev.tied")).withColumn(

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlekit.runtime import materialize
+
 # A time later than any real one, the bucket of rows whose time is NULL.
 FAR_FUTURE = "9999-12-31 00:00:00"
 
@@ -37,12 +39,17 @@ def running_sums(
     bucket: Column,
     order: Sequence[Column],
     sums: dict[str, Column],
+    materialize_input: bool = False,
 ) -> DataFrame:
     """Add, for each ``name -> value``, the inclusive running sum of value over ``partition`` in ``order``.
 
     ``order`` must be total within a bucket for the result to be
-    deterministic.  Values NULL count as 0.
+    deterministic.  Values NULL count as 0.  The input is read twice (rows
+    and per-bucket totals); with ``materialize_input`` an expensive input is
+    computed once into the checkpoint folder first.
     """
+    if materialize_input:
+        df = materialize(df)
     b = "__bucket"
     cols = list(partition)
     d = df.withColumn(b, bucket)
@@ -78,13 +85,18 @@ def prior_values(
     order: Sequence[Column],
     values: dict[str, Column],
     inclusive: bool = False,
+    materialize_input: bool = False,
 ) -> DataFrame:
     """Add, for each ``name -> value``, the last non-NULL value among earlier rows of the partition.
 
     With ``inclusive`` the current row counts as earlier.  Passing a struct
     that is never NULL gives the previous row (a lag across buckets); passing a
-    nullable value carries the last known value forward.
+    nullable value carries the last known value forward.  As in
+    :func:`running_sums`, ``materialize_input`` computes an expensive input
+    once before it is read twice.
     """
+    if materialize_input:
+        df = materialize(df)
     b = "__bucket"
     cols = list(partition)
     d = df.withColumn(b, bucket)

@@ -51,6 +51,7 @@ def statement_positions(lines: DataFrame) -> DataFrame:
         time_bucket("operation_time"),
         line_order(),
         {"line_no": F.lit(1), "markers_through": F.coalesce(marker, F.lit(0))},
+        materialize_input=True,
     )
 
 
