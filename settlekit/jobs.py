@@ -21,7 +21,7 @@ from settlekit.plans import reports
 from settlekit.plans.export import batch_export as export_batches
 from settlekit.plans.ingest import ledger_ingest as ingest_ledger
 from settlekit.plans.refresh import statement_period_refresh as refresh_statements
-from settlekit.runtime import work_dir
+from settlekit.runtime import materialize, work_dir
 from settlekit.sources.rate_sheets import load_rate_sheets
 from settlekit.sources.tables import Tables
 from settlekit.streaming.coverage_stream import stream_payout_coverage as coverage_stream
@@ -323,9 +323,13 @@ def segment_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _closed(spark: SparkSession, folder: str) -> DataFrame:
+    return B.closed_batches(materialize(reports.segmented_statement(_inputs(spark, folder))))
+
+
 def closed_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of batches closed by a payout on both sides."""
-    closed = B.closed_batches(reports.segmented_statement(_inputs(spark, folder)))
+    closed = _closed(spark, folder)
     return closed.select(
         "ledger_account_id", "batch_seq", "line_no", "line_in_batch", "operation_time", "operation_type",
         "transaction_id", "net_amount", "closing_time", "closing_payout_id",
@@ -334,26 +338,25 @@ def closed_batches_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_closing_line_job(spark: SparkSession, folder: str) -> DataFrame:
     """Date and payout id closing each batch line's batch."""
-    return B.batch_closing_line(B.closed_batches(reports.segmented_statement(_inputs(spark, folder))))
+    return B.batch_closing_line(_closed(spark, folder))
 
 
 def batch_line_numbers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Position and sheet row of each line within its batch."""
-    return B.batch_line_numbers(B.closed_batches(reports.segmented_statement(_inputs(spark, folder))))
+    return B.batch_line_numbers(_closed(spark, folder))
 
 
 def reconcile_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     """Total net of each closed batch and its shortfall flag."""
-    closed = B.closed_batches(reports.segmented_statement(_inputs(spark, folder)))
-    return B.reconcile_batches(B.batches(closed))
+    return B.reconcile_batches(B.closed_batch_table(reports.segmented_statement(_inputs(spark, folder))))
 
 
 def batch_names_job(spark: SparkSession, folder: str) -> DataFrame:
     """Label and file stem of each closed batch."""
     inp = _inputs(spark, folder)
-    closed = B.closed_batches(reports.segmented_statement(inp))
+    table = B.closed_batch_table(reports.segmented_statement(inp))
     profiles = reports.default_profiles(inp.tables.accounts)
-    return B.batch_names(B.reconcile_batches(B.batches(closed)), profiles)
+    return B.batch_names(B.reconcile_batches(table), profiles)
 
 
 def settlement_report_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,8 +387,7 @@ def fx_convert_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def formula_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """Formula text of the converted columns of each batch line."""
-    closed = B.closed_batches(reports.segmented_statement(_inputs(spark, folder)))
-    return fx.formula_columns(closed)
+    return fx.formula_columns(_closed(spark, folder))
 
 
 # Jobs that write.

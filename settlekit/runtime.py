@@ -57,15 +57,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder and read it back.
 
-    Used for intermediate results that several parts of one plan read (for
+    Used for intermediate results that several parts of a plan read (for
     example operation groups, read by every statement line builder): later
-    readers scan the checkpoint instead of recomputing the aggregation, and a
-    lost executor does not force recomputation from the ledger.
+    readers scan the table, with column pruning and size statistics, instead
+    of recomputing it, and a lost executor does not force recomputation from
+    the ledger.  The plan runs once (a reliable RDD checkpoint would run it
+    twice unless cached).  The table is kept for the session.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -78,7 +78,7 @@ def test_golden_report_text(spark):
 def test_golden_settlement_batches(spark):
     inputs = StatementInputs(GoldenTables(spark), *PERIOD)
     lines = reports.closed_batch_lines(inputs, _profiles(spark))
-    batches = B.batches(lines).orderBy("batch_seq").collect()
+    batches = lines.select("batch_seq", "batch_total", "lines").distinct().orderBy("batch_seq").collect()
     assert [(b.batch_seq, b.batch_total, b.lines) for b in batches] == [
         (1, Decimal("0.00"), 3),
         (2, Decimal("149.70"), 5),
