@@ -17,100 +17,111 @@ from settlekit import codes
 GROUP_KEY = ["account_id", "document_id", "document_type", "related_id"]
 
 
-def _v() -> Column:
-    return F.col("signed_amount")
+def _quoted(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _t() -> Column:
-    return F.col("leg_type")
+def _type_in(values: list[str]) -> str:
+    return f"leg_type IN ({', '.join(_quoted(v) for v in values)})"
 
 
-def _d() -> Column:
-    return F.col("description")
+def _type_is(value: str) -> str:
+    return f"leg_type = {_quoted(value)}"
 
 
-def _ts() -> Column:
-    return F.col("created_at")
+def _desc_like(pattern: str) -> str:
+    return f"description ILIKE {_quoted(pattern)}"
 
 
-def _max_of(cond: Column, value: Column | None = None) -> Column:
-    return F.max(F.when(cond, _v() if value is None else value))
+def _max_of(cond: str, value: str = "signed_amount") -> str:
+    return f"max(CASE WHEN {cond} THEN {value} END)"
 
 
-def _sale_reversal_of(code: str) -> Column:
+def _sale_reversal_of(code: str) -> str:
     """A refund, void or chargeback leg whose description starts '<leg type> <code>'.
 
     Case-insensitive LIKE, so '_' in the type or code matches any character.
     """
-    cond = None
-    for rtype in codes.SALE_REVERSAL_TYPES:
-        one = (_t() == rtype) & _d().ilike(f"{rtype} {code}%")
-        cond = one if cond is None else (cond | one)
-    return cond
+    return " OR ".join(
+        f"({_type_is(rtype)} AND {_desc_like(f'{rtype} {code}%')})" for rtype in codes.SALE_REVERSAL_TYPES
+    )
 
 
-def _payout_reversal() -> Column:
-    return _t().isin(codes.PAYOUT_REVERSAL_TYPES)
+_PAYOUT_REVERSAL = _type_in(codes.PAYOUT_REVERSAL_TYPES)
 
 
-def reversal_conditions() -> dict[str, Column]:
-    """Leg conditions of each reversal component."""
+def reversal_conditions() -> dict[str, str]:
+    """Leg conditions (SQL) of each reversal component."""
     conds = {name: _sale_reversal_of(code) for name, code in codes.REVERSAL_CODES.items()}
     # Every payout-reversal leg competes for the reversed principal; its fee and
     # fee VAT are named in the description.
-    conds["rev_principal"] = conds["rev_principal"] | _payout_reversal()
-    conds["rev_fee"] = conds["rev_fee"] | (_payout_reversal() & _d().ilike(codes.PAYOUT_REVERSAL_FEE_PATTERN))
-    conds["rev_fee_vat"] = conds["rev_fee_vat"] | (
-        _payout_reversal() & _d().ilike(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)
+    p = _PAYOUT_REVERSAL
+    conds["rev_principal"] = f"({conds['rev_principal']}) OR ({p})"
+    conds["rev_fee"] = f"({conds['rev_fee']}) OR ({p} AND {_desc_like(codes.PAYOUT_REVERSAL_FEE_PATTERN)})"
+    conds["rev_fee_vat"] = (
+        f"({conds['rev_fee_vat']}) OR ({p} AND {_desc_like(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)})"
     )
-    conds["rev_payout_iibb"] = (_t() == codes.DOC_PAYOUT_REVERSION) & _d().ilike(
-        codes.DOC_PAYOUT_REVERSION + codes.PAYOUT_REVERSAL_IIBB_SUFFIX
+    conds["rev_payout_iibb"] = (
+        f"{_type_is(codes.DOC_PAYOUT_REVERSION)} AND "
+        f"{_desc_like(codes.DOC_PAYOUT_REVERSION + codes.PAYOUT_REVERSAL_IIBB_SUFFIX)}"
     )
     return conds
 
 
-def component_aggregates() -> list[Column]:
-    """Named aggregate expressions of every group component."""
-    aggs = [
-        F.count(F.lit(1)).alias("legs"),
-        F.min(_ts()).alias("first_ts"),
-        _max_of(_t().isin(codes.PRINCIPAL_TIME_TYPES), _ts()).alias("principal_ts"),
-        F.sum(F.when(~_t().isin(codes.HOLD_TYPES), _v())).alias("net"),
-        F.coalesce(F.sum(F.when(_t().isin(codes.TRANSFER_TAX_TYPES), _v())), F.lit(0))
-        .cast("decimal(28,2)")
-        .alias("transfer_tax"),
-        _max_of(_t().isin(codes.PRINCIPAL_TYPES)).alias("principal"),
-        _max_of(_t().isin(codes.FEE_TYPES)).alias("fee"),
-        _max_of(_t().isin(codes.FEE_VAT_TYPES)).alias("fee_vat"),
-    ]
-    aggs += [_max_of(_t() == code).alias(name) for name, code in codes.SINGLE_CODE_COMPONENTS.items()]
+def component_sql() -> dict[str, str]:
+    """SQL aggregate expression of every group component, by column name.
+
+    Written as SQL text so that the ~60 conditional aggregates reach the JVM
+    as one parsed expression each rather than hundreds of Column calls.
+    """
+    p = _PAYOUT_REVERSAL
+    aggs = {
+        "legs": "count(1)",
+        "first_ts": "min(created_at)",
+        "principal_ts": _max_of(_type_in(codes.PRINCIPAL_TIME_TYPES), "created_at"),
+        "net": f"sum(CASE WHEN NOT ({_type_in(codes.HOLD_TYPES)}) THEN signed_amount END)",
+        "transfer_tax": (
+            f"CAST(coalesce(sum(CASE WHEN {_type_in(codes.TRANSFER_TAX_TYPES)} THEN signed_amount END), 0)"
+            " AS decimal(28,2))"
+        ),
+        "principal": _max_of(_type_in(codes.PRINCIPAL_TYPES)),
+        "fee": _max_of(_type_in(codes.FEE_TYPES)),
+        "fee_vat": _max_of(_type_in(codes.FEE_VAT_TYPES)),
+    }
+    aggs.update({name: _max_of(_type_is(code)) for name, code in codes.SINGLE_CODE_COMPONENTS.items()})
     rev = reversal_conditions()
-    aggs += [_max_of(cond).alias(name) for name, cond in rev.items()]
-    aggs.append(_max_of(rev["rev_principal"], _ts()).alias("rev_ts"))
+    aggs.update({name: _max_of(cond) for name, cond in rev.items()})
+    aggs["rev_ts"] = _max_of(rev["rev_principal"], "created_at")
     # Per-family components of the documents that are not sales.
-    aggs += [
-        _max_of(_t().isin(codes.PAYOUT_PRINCIPAL_TYPES)).alias("payout_amount"),
-        _max_of(_t().isin(codes.PAYOUT_TIME_TYPES), _ts()).alias("payout_time"),
-        _max_of(_t().isin(codes.PAYOUT_FEE_TYPES)).alias("payout_fee"),
-        _max_of(_t().isin(codes.PAYOUT_FEE_VAT_TYPES)).alias("payout_fee_vat"),
-        _max_of(_payout_reversal()).alias("payout_reversal_amount"),
-        _max_of(_payout_reversal(), _ts()).alias("payout_reversal_time"),
-        _max_of(_payout_reversal() & _d().ilike(codes.PAYOUT_REVERSAL_FEE_PATTERN)).alias("payout_reversal_fee"),
-        _max_of(_payout_reversal() & _d().ilike(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)).alias(
-            "payout_reversal_fee_vat"
-        ),
-        F.sum(F.when(_payout_reversal(), _v())).alias("payout_reversal_net"),
-        _max_of(_t() == codes.DOC_TRANSFER).alias("transfer_amount"),
-        _max_of(_t() == codes.DOC_TRANSFER, _ts()).alias("transfer_time"),
-        _max_of(_t() == "ACCOUNT_TRANSFER_COMISSION").alias("transfer_fee"),
-        _max_of(_t() == codes.DOC_ADJUSTMENT).alias("adjustment_amount"),
-        _max_of(_t() == codes.DOC_ADJUSTMENT, _ts()).alias("adjustment_time"),
-        _max_of(_t() == codes.DOC_CARD_REQUEST).alias("card_request_amount"),
-        _max_of(_t() == codes.DOC_CARD_REQUEST, _ts()).alias("card_request_time"),
-    ]
+    aggs.update(
+        {
+            "payout_amount": _max_of(_type_in(codes.PAYOUT_PRINCIPAL_TYPES)),
+            "payout_time": _max_of(_type_in(codes.PAYOUT_TIME_TYPES), "created_at"),
+            "payout_fee": _max_of(_type_in(codes.PAYOUT_FEE_TYPES)),
+            "payout_fee_vat": _max_of(_type_in(codes.PAYOUT_FEE_VAT_TYPES)),
+            "payout_reversal_amount": _max_of(p),
+            "payout_reversal_time": _max_of(p, "created_at"),
+            "payout_reversal_fee": _max_of(f"{p} AND {_desc_like(codes.PAYOUT_REVERSAL_FEE_PATTERN)}"),
+            "payout_reversal_fee_vat": _max_of(f"{p} AND {_desc_like(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)}"),
+            "payout_reversal_net": f"sum(CASE WHEN {p} THEN signed_amount END)",
+            "transfer_amount": _max_of(_type_is(codes.DOC_TRANSFER)),
+            "transfer_time": _max_of(_type_is(codes.DOC_TRANSFER), "created_at"),
+            "transfer_fee": _max_of(_type_is("ACCOUNT_TRANSFER_COMISSION")),
+            "adjustment_amount": _max_of(_type_is(codes.DOC_ADJUSTMENT)),
+            "adjustment_time": _max_of(_type_is(codes.DOC_ADJUSTMENT), "created_at"),
+            "card_request_amount": _max_of(_type_is(codes.DOC_CARD_REQUEST)),
+            "card_request_time": _max_of(_type_is(codes.DOC_CARD_REQUEST), "created_at"),
+        }
+    )
     return aggs
 
 
+def component_aggregates() -> list[Column]:
+    """Named aggregate expressions of every group component."""
+    return [F.expr(sql).alias(name) for name, sql in component_sql().items()]
+
+
 def operation_groups(legs: DataFrame) -> DataFrame:
     """One row per operation group with all its components (see module doc)."""
     return legs.groupBy(*GROUP_KEY).agg(*component_aggregates())
