@@ -7,7 +7,7 @@ a small per-bucket table, ordered by bucket, carries totals and last values
 from earlier buckets, and is joined back.
 
 ``bucket`` must be a non-NULL column that never decreases along ``order``:
-normally the leading timestamp truncated to the hour, with a far-future
+normally the leading timestamp truncated to the minute, with a far-future
 sentinel for NULL times that sort last.  Rows of one key and bucket share one
 shuffle exchange, which Spark reuses for the per-bucket table.
 """
@@ -24,7 +24,11 @@ from settlekit.runtime import materialize
 # A time later than any real one, the bucket of rows whose time is NULL.
 FAR_FUTURE = "9999-12-31 00:00:00"
 
-DEFAULT_BUCKET_UNIT = "hour"
+# Bucket width.  A bucket is the unit one task sorts, so it bounds how much of
+# a busy account lands in one task; a minute keeps even an account holding a
+# large share of the ledger in small slices, while the per-bucket table stays
+# at most ~130k rows per account and quarter.
+DEFAULT_BUCKET_UNIT = "minute"
 
 
 def time_bucket(ts: Column | str, unit: str = DEFAULT_BUCKET_UNIT) -> Column:
