@@ -1,17 +1,20 @@
 """Streaming ledger ingest with exactly-once, de-duplicated running totals per account.
 
 The ledger arrives as Parquet files in a landing folder.  The stream keeps
-legs that have a time, an amount, a valid direction and a known account,
-drops repeats across micro-batches with Spark's de-duplication state, and in
-each micro-batch
-
-* appends the batch's new legs to ``<out>/legs/batch_id=<n>``, and
+legs that have a time, an amount, a valid direction and a known account.  In
+each micro-batch it
+
+* drops rows repeated within the batch, then rows already stored by an
+  earlier batch: the stored legs table is partitioned by batch id and posting
+  date, and a repeat has the same posting date, so the anti-join reads only
+  the dates the batch touches (no de-duplication state grows with the ledger);
+* appends the batch's new legs to ``<out>/legs/batch_id=<n>/posting_date=<d>``;
 * writes the account totals after the batch to ``<out>/totals/batch_id=<n>``.
 
-Both writes overwrite the folder of their batch id, so a batch replayed after
-a restart rewrites the same folders instead of adding to them; the
-checkpoint holds the source offsets and the de-duplication state.  Together
-this gives each leg exactly once even when a run is stopped midway.
+Both writes overwrite the folders of their batch id, and the anti-join
+ignores the batch's own folder, so a batch replayed after a restart rewrites
+exactly what it wrote before.  The checkpoint holds the source offsets.
+Together this gives each leg exactly once even when a run is stopped midway.
 """
 
 from __future__ import annotations
@@ -72,12 +75,38 @@ def merge_totals(previous: DataFrame | None, delta: DataFrame) -> DataFrame:
     )
 
 
-def latest_batch_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """Rows of the newest ``batch_id=<n>`` folder under ``folder`` with n < ``batch_id``, if any."""
+def _read_or_none(spark: SparkSession, folder: str) -> DataFrame | None:
     try:
-        history = spark.read.parquet(folder)
+        return spark.read.parquet(folder)
     except AnalysisException:
         return None
+
+
+def new_legs(batch: DataFrame, stored: DataFrame | None, batch_id: int) -> DataFrame:
+    """Distinct rows of ``batch`` not stored by an earlier batch, with their ``posting_date``.
+
+    ``stored`` is the legs table (partitioned by ``batch_id`` and
+    ``posting_date``); only earlier batches and the posting dates present in
+    ``batch`` are read.  Rows match when every ledger column is equal, NULLs
+    included.
+    """
+    fresh = batch.dropDuplicates(LEDGER_COLUMNS).withColumn("posting_date", F.to_date("created_at"))
+    if stored is None:
+        return fresh
+    dates = [r[0] for r in fresh.select("posting_date").distinct().collect()]
+    if not dates:
+        return fresh
+    earlier = stored.where((F.col("batch_id") < batch_id) & F.col("posting_date").isin(dates))
+    same = [fresh["posting_date"] == earlier["posting_date"]]
+    same += [fresh[c].eqNullSafe(earlier[c]) for c in LEDGER_COLUMNS]
+    return fresh.join(earlier, same, "left_anti")
+
+
+def latest_batch_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """Rows of the newest ``batch_id=<n>`` folder under ``folder`` with n < ``batch_id``, if any."""
+    history = _read_or_none(spark, folder)
+    if history is None:
+        return None
     prior = history.where(F.col("batch_id") < batch_id)
     latest = prior.agg(F.max("batch_id")).first()[0]
     if latest is None:
@@ -97,18 +126,30 @@ def start_ledger_stream(
     stream = spark.readStream.schema(schemas.LEDGER).option("maxFilesPerTrigger", files_per_batch).parquet(
         file_glob(source)
     )
-    deduped = counted_legs(stream, accounts).dropDuplicates(LEDGER_COLUMNS)
+    counted = counted_legs(stream, accounts)
     legs_dir = os.path.join(out_dir, "legs")
     totals_dir = os.path.join(out_dir, "totals")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(legs_dir, f"batch_id={batch_id}"))
-        written = spark.read.parquet(os.path.join(legs_dir, f"batch_id={batch_id}"))
+        fresh = new_legs(batch, _read_or_none(spark, legs_dir), batch_id)
+        (
+            fresh.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "posting_date")
+            .parquet(legs_dir)
+        )
+        stored = _read_or_none(spark, legs_dir)
+        written = (
+            stored.where(F.col("batch_id") == batch_id).select(*LEDGER_COLUMNS)
+            if stored is not None
+            else fresh.select(*LEDGER_COLUMNS)
+        )
         previous = latest_batch_before(spark, totals_dir, batch_id)
         totals = merge_totals(previous, batch_totals(written))
         totals.write.mode("overwrite").parquet(os.path.join(totals_dir, f"batch_id={batch_id}"))
 
-    writer = deduped.writeStream.foreachBatch(write_batch).option(
+    writer = counted.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", os.path.join(out_dir, "checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -21,7 +21,7 @@ from settlekit.plans.refresh import statement_period_refresh
 from settlekit.sources.rate_sheets import load_rate_sheets
 from settlekit.operators.fx import rate_sheet_rows
 from settlekit.streaming.coverage_stream import stream_payout_coverage
-from settlekit.streaming.ledger_stream import stream_ledger_ingest
+from settlekit.streaming.ledger_stream import new_legs, stream_ledger_ingest
 
 
 def _profiles(spark):
@@ -163,3 +163,29 @@ def test_coverage_stream_updates_payouts_when_late_legs_arrive(spark, scratch_di
     expected = payout_coverage(legs, orders)
     cols = expected.columns
     assert sorted(result.select(*cols).collect()) == sorted(expected.collect())
+
+
+def test_new_legs_drops_earlier_repeats_null_safe_and_keeps_a_replayed_batch(spark, scratch_dir):
+    from datetime import datetime
+
+    def legs(rows):
+        full = [
+            (a, d, "ORDER", None, "SALES", desc, "NC", Decimal(v), None, None, None, datetime(2024, 1, day, 9))
+            for a, d, desc, v, day in rows
+        ]
+        return spark.createDataFrame(full, schemas.LEDGER)
+
+    stored_dir = os.path.join(scratch_dir, "legs")
+    first = legs([(1, "t1", None, "5.00", 2), (1, "t2", "x", "7.00", 3)])
+    new_legs(first, None, 0).withColumn("batch_id", F.lit(0)).write.partitionBy(
+        "batch_id", "posting_date"
+    ).parquet(stored_dir)
+    stored = spark.read.parquet(stored_dir)
+    # Batch 1 repeats t1 (NULL description included) twice and brings t3.
+    second = legs([(1, "t1", None, "5.00", 2), (1, "t1", None, "5.00", 2), (1, "t3", None, "1.00", 2)])
+    assert [r.document_id for r in new_legs(second, stored, 1).collect()] == ["t3"]
+    # Replaying batch 0 itself: its own stored rows do not count as earlier.
+    assert sorted(r.document_id for r in new_legs(first, stored, 0).collect()) == ["t1", "t2"]
+    # Same row but another amount is a different leg.
+    other = legs([(1, "t2", "x", "7.01", 3)])
+    assert new_legs(other, stored, 1).count() == 1
