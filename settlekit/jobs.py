@@ -21,7 +21,7 @@ from settlekit.plans import reports
 from settlekit.plans.export import batch_export as export_batches
 from settlekit.plans.ingest import ledger_ingest as ingest_ledger
 from settlekit.plans.refresh import statement_period_refresh as refresh_statements
-from settlekit.runtime import materialize, work_dir
+from settlekit.runtime import work_dir
 from settlekit.sources.rate_sheets import load_rate_sheets
 from settlekit.sources.tables import Tables
 from settlekit.streaming.coverage_stream import stream_payout_coverage as coverage_stream
@@ -324,7 +324,7 @@ def segment_batches_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _closed(spark: SparkSession, folder: str) -> DataFrame:
-    return B.closed_batches(materialize(reports.segmented_statement(_inputs(spark, folder))))
+    return B.closed_batches(reports.shared_segments(_inputs(spark, folder)))
 
 
 def closed_batches_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,6 +99,14 @@ class StatementInputs:
             self._memo[key] = materialize(df) if shared and self.materialize else df
         return self._memo[key]
 
+    def shared(self, key: str, build) -> DataFrame:
+        """``build()`` computed once for these inputs (into the checkpoint folder with ``materialize``).
+
+        Lets later stages (for example the segmented statement that every
+        batch report starts from) be shared by several reports of one run.
+        """
+        return self._get(key, build, shared=True)
+
     @property
     def legs(self) -> DataFrame:
         return self._get("legs", lambda: signed_legs(self.tables.ledger, self.tables.accounts, self.start, self.end))

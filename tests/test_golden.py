@@ -236,3 +236,15 @@ def test_later_release_changes_sale_available_balance(spark):
     sale = seg.where("operation_type = 'SELL'").first()
     assert sale.available_balance == Decimal("949.30")
     assert seg.where("operation_type = 'RELEASE RESERVE'").count() == 1
+
+
+def test_reports_of_one_inputs_share_the_segmented_statement(spark):
+    inputs = StatementInputs(GoldenTables(spark), *PERIOD)
+    segments = reports.shared_segments(inputs)
+    assert reports.shared_segments(inputs) is segments
+    profiles = _profiles(spark)
+    together = reports.settlement_report(inputs, profiles).collect()
+    template = reports.fx_template_report(inputs, profiles).count()
+    alone = reports.settlement_report(StatementInputs(GoldenTables(spark), *PERIOD), profiles).collect()
+    assert sorted(together, key=repr) == sorted(alone, key=repr)
+    assert template == len(alone) > 0
