@@ -10,7 +10,7 @@ from settlekit.runtime import materialize
 
 def _mark(edges: DataFrame) -> tuple:
     """Number and checksum of the links, to see whether a step changed them."""
-    row = edges.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("a", "b"), 20))).first()
+    row = edges.agg(F.count("*"), F.sum(F.shiftright(F.xxhash64("member", "near"), 20))).first()
     return tuple(row)
 
 
@@ -22,18 +22,18 @@ def components(links: DataFrame) -> DataFrame:
     stars around the smallest ids in a number of steps that grows with the
     logarithm of the longest chain.
     """
-    edges = materialize(
-        links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
+    high, low = F.greatest("a", "b").alias("member"), F.least("a", "b").alias("near")
+    edges = materialize(links.filter("a <> b").select(high, low).distinct())
     mark = _mark(edges)
     while mark[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        smallest = larger.groupBy("a").agg(F.min("b").alias("least"))
-        passed = larger.join(smallest, "a").filter("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        edges = materialize(passed.unionByName(smallest.withColumnRenamed("least", "b")).distinct())
+        both = edges.unionByName(edges.select(F.col("near").alias("member"), F.col("member").alias("near")))
+        least = both.groupBy("member").agg(F.min("near").alias("least")).withColumn("least", F.least("member", "least"))
+        larger = both.filter("near > member").join(least, "member").select(F.col("near").alias("member"), F.col("least").alias("near"))
+        larger = larger.distinct()
+        smallest = larger.groupBy("member").agg(F.min("near").alias("least"))
+        passed = larger.join(smallest, "member").filter("near <> least").select(F.col("near").alias("member"), F.col("least").alias("near"))
+        edges = materialize(passed.unionByName(smallest.withColumnRenamed("least", "near")).distinct())
         before, mark = mark, _mark(edges)
         if before == mark:
             break
-    return edges.select(F.col("a").alias("member"), F.col("b").alias("root"))
+    return edges.withColumnRenamed("near", "root")

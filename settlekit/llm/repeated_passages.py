@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.llm.batches import slices
+from settlekit.llm.id_filter import maybe_in
 from settlekit.llm.word_hashes import run_hashes, shingle_hashes, word_hashes
 from settlekit.runtime import materialize
 
@@ -151,12 +152,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id IS NOT NULL AND text IS NOT NULL")
     kept = materialize(suffixes(texts, min_words))
     order = ["start", "id", "position"]
-    candidates = (
+    candidates = materialize(
         agreeing_neighbours(kept.repartitionByRange(*order).sortWithinPartitions(*order))
         .groupBy("id")
         .agg(F.collect_set("position").alias("positions"))
     )
-    runs = materialize(extended(texts.join(candidates, "id").select("id", "text", "positions"), min_words))
+    runs = materialize(extended(maybe_in(texts, "id", candidates.select("id")).join(candidates, "id").select("id", "text", "positions"), min_words))
     same_run = Window.partitionBy("run")
     looked_up = (
         runs.select("id", F.explode("open").alias("at"))
