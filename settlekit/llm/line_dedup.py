@@ -22,7 +22,7 @@ DOUBT = 0.08
 
 def line_key(line: Column) -> Column:
     """Hash of a line without the white space around it; NULL for a blank line."""
-    bare = F.regexp_replace(line, "^[ \\t-\\r]+|[ \\t-\\r]+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\v\f\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
