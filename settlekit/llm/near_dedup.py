@@ -166,7 +166,7 @@ def near_duplicates(
     pairs = materialize(likely_pairs(candidate_pairs(sets, similarity), sets, similarity))
     # Only texts that are in a pair are read again; one row for each id.
     needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = materialize(maybe_in(texts, "id", needed).join(needed, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
+    wanted = materialize(maybe_in(texts, "id", needed).join(needed, "id").groupBy("id").agg(F.min("text").alias("text")))
     roots = components(verified_links(pairs, wanted, similarity, shingle_words))
     groups = sets.join(roots, F.col("id") == F.col("member"), "left").select(*same, F.coalesce("root", "id").alias("component_id"))
     return sketched.join(groups, same, "left").select(
