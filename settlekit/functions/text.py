@@ -38,8 +38,11 @@ def whole_number(text: Column | str) -> Column:
 
     Text that is not a number, or a number with a fraction, gives NULL.
     """
-    number = F.trim(_col(text)).try_cast("decimal(38,6)")
-    return F.when(number == F.floor(number), number.try_cast("long"))
+    trimmed = F.trim(_col(text))
+    number = trimmed.try_cast("decimal(38,6)")
+    # The cast rounds, so a fraction beyond its places is looked for in the text.
+    fraction = trimmed.rlike("^[^eE]*[.][0-9]*[1-9]")
+    return F.when(~fraction & (number == F.floor(number)), number.try_cast("long"))
 
 
 def account_number(text: Column | str) -> Column:

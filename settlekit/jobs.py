@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlekit.operators import balances
 from settlekit.operators import batches as B
 from settlekit.operators import checks, fx, groups, lines, payouts, sales, statement, summaries
 from settlekit.operators.legs import signed_legs
@@ -423,3 +424,26 @@ def stream_payout_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return coverage_stream(
         spark, f"{folder.rstrip('/')}/ledger.parquet", t.accounts, t.payout_orders, work_dir(spark, "coverage_stream")
     )
+
+
+def open_holds_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reserved and frozen funds still held at the end of the period."""
+    t = Tables(spark, folder)
+    return balances.open_holds(t.ledger, t.accounts, DEFAULT_END)
+
+
+def account_balance_rollforward_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly roll-forward of every account over the whole ledger."""
+    t = Tables(spark, folder)
+    return balances.balance_rollforward(t.ledger, t.accounts)
+
+
+def sale_refund_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What was given back of every sale, and what remains."""
+    t = Tables(spark, folder)
+    return balances.sale_refund_balance(t.ledger, t.transactions)
+
+
+def posting_completeness_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that never reached the ledger, or only on another account."""
+    return balances.missing_postings(Tables(spark, folder))

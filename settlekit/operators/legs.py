@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlekit.functions.money import signed_amount
-from settlekit.runtime import sized_broadcast
 
 LEG_COLUMNS = [
     "account_id",
@@ -41,11 +40,9 @@ def in_period(ts: Column | str, start: str | datetime, end: str | datetime) -> C
 
 
 def known_accounts(accounts: DataFrame) -> DataFrame:
-    """Account id, name and currency, marked for broadcast when checked small."""
-    return sized_broadcast(
-        accounts.select("account_id", F.col("name").alias("account_name"), "currency").where(
-            F.col("account_id").isNotNull()
-        )
+    """Account id, name and currency of every account with an id."""
+    return accounts.select("account_id", F.col("name").alias("account_name"), "currency").where(
+        F.col("account_id").isNotNull()
     )
 
 

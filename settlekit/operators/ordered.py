@@ -34,7 +34,10 @@ DEFAULT_BUCKET_UNIT = "minute"
 def time_bucket(ts: Column | str, unit: str = DEFAULT_BUCKET_UNIT) -> Column:
     """Non-NULL, order-preserving bucket of a timestamp (NULL times go last)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.coalesce(F.date_trunc(unit, ts), F.lit(FAR_FUTURE).cast("timestamp_ntz"))
+    # The bucket's start is cut from the time's own text: date_trunc would go through the session's time zone.
+    kept = {"minute": 16, "hour": 13, "day": 10}[unit]
+    start = F.concat(F.substring(ts.cast("string"), 1, kept), F.lit("0000-01-01 00:00:00"[kept:]))
+    return F.coalesce(start.cast("timestamp_ntz"), F.lit(FAR_FUTURE).cast("timestamp_ntz"))
 
 
 def running_sums(

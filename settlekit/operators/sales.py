@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from settlekit import codes
 from settlekit.functions.text import blank, scrub_delimiters, whole_number
-from settlekit.runtime import sized_broadcast
-
-# Small, fixed dimensions are broadcast behind a row-count check.
-DIMENSION_MAX_ROWS = 100_000
 
 
 def referenced_transactions(legs: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -93,10 +89,8 @@ def sales_detail(
     so junk ids simply match nothing.  Extra columns of ``transactions`` (such
     as the naming account) are carried through.
     """
-    agreements = sized_broadcast(agreements.select("agreement_id", "payment_method"), DIMENSION_MAX_ROWS)
-    promos = sized_broadcast(
-        promotions.select("promotion_id", F.col("name").alias("promotion_name")), DIMENSION_MAX_ROWS
-    )
+    agreements = agreements.select("agreement_id", "payment_method")
+    promos = promotions.select("promotion_id", F.col("name").alias("promotion_name"))
     extras = transaction_extras.select(
         "transaction_id",
         F.col("installments").alias("extra_installments"),

@@ -21,8 +21,8 @@ def _sum_of(types: list[str]) -> F.Column:
 
 
 def account_fee_summary(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per account and month: gross sales, fees, fee VAT and withholdings (0 when none)."""
-    legs = ledger.where(F.col("created_at").isNotNull() & F.col("amount").isNotNull())
+    """Per account and month: gross sales, fees, fee VAT and withholdings (0 when none, also in a month whose legs have no amounts)."""
+    legs = ledger.where(F.col("created_at").isNotNull())
     legs = legs.join(known_accounts(accounts), "account_id", "inner").withColumn("signed_amount", signed_amount())
     withholdings = [codes.SINGLE_CODE_COMPONENTS[c] for c in codes.WITHHOLDING_COMPONENTS]
     return legs.groupBy("account_id", F.trunc(F.to_date("created_at"), "month").alias("month"), "currency").agg(
@@ -81,7 +81,7 @@ ACCOUNT_FEE_SUMMARY_SQL = """
 WITH legs AS (
   SELECT l.account_id, a.currency, CAST(date_trunc('month', l.created_at) AS DATE) AS month, l.leg_type,
          CASE WHEN l.direction = 'NC' THEN l.amount ELSE -l.amount END AS v
-  """ + _KNOWN + """ WHERE l.created_at IS NOT NULL AND l.amount IS NOT NULL
+  """ + _KNOWN + """ WHERE l.created_at IS NOT NULL
 )
 SELECT account_id, month, currency,
   coalesce(sum(CASE WHEN leg_type = 'SALES' THEN v END), 0) AS gross,

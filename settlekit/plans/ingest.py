@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit import codes, schemas
-from settlekit.runtime import sized_broadcast
+from settlekit.runtime import materialize
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 # Rows generated per task when copies of one repeated leg are written out.
@@ -63,16 +63,20 @@ def ledger_ingest(spark: SparkSession, ledger_path: str, accounts: DataFrame, ou
     """
     raw = spark.read.schema(schemas.LEDGER).parquet(ledger_path)
     distinct_legs = raw.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    ids = sized_broadcast(accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct())
+    ids = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
     ids = ids.withColumn("known", F.lit(True))
-    checked = distinct_legs.join(ids, "account_id", "left").withColumn(
-        "failed", first_failed_check(F.coalesce(F.col("known"), F.lit(False)))
+    checked = materialize(
+        distinct_legs.join(ids, "account_id", "left").withColumn(
+            "failed", first_failed_check(F.coalesce(F.col("known"), F.lit(False)))
+        )
     )
     valid_dir = os.path.join(out_dir, "valid")
     quarantine_dir = os.path.join(out_dir, "quarantine")
 
     valid = checked.where(F.col("failed").isNull()).select(*LEDGER_COLUMNS)
-    valid.withColumn("posting_date", F.to_date("created_at")).write.partitionBy("posting_date").parquet(valid_dir)
+    # One date's legs go to few tasks, so a date gets few files; a busy date is split.
+    dated = valid.withColumn("posting_date", F.to_date("created_at")).hint("rebalance", "posting_date")
+    dated.write.partitionBy("posting_date").parquet(valid_dir)
 
     failed = checked.where(F.col("failed").isNotNull()).select(
         *LEDGER_COLUMNS, F.col("failed").alias("outcome"), "copies"
@@ -83,8 +87,8 @@ def ledger_ingest(spark: SparkSession, ledger_path: str, accounts: DataFrame, ou
     quarantined = expand_copies(failed.unionByName(repeats), "copies")
     quarantined.write.partitionBy("outcome").parquet(quarantine_dir)
 
-    written_valid = spark.read.parquet(valid_dir).select(F.lit("valid").alias("outcome"))
-    written_bad = spark.read.parquet(quarantine_dir).select("outcome")
+    written_valid = spark.read.schema(valid.schema).parquet(valid_dir).select(F.lit("valid").alias("outcome"))
+    written_bad = spark.read.schema(quarantined.schema).parquet(quarantine_dir).select("outcome")
     return (
         written_valid.unionByName(written_bad)
         .groupBy("outcome")

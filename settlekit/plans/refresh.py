@@ -7,12 +7,14 @@ months received new, late or corrected legs.  A run recomputes the changed
 (period, bucket) units, one distributed job per changed month, overwrites
 exactly those partitions, and only then records their new fingerprints.  A run stopped before the
 fingerprints are written leaves them stale, so the next run recomputes the
-same units again: resuming is safe and never double-writes.
+same units again: resuming is safe and never double-writes.  Every stored
+unit also holds one row without a ``ledger_account_id``; readers skip it.
 """
 
 from __future__ import annotations
 
 import os
+from calendar import monthrange
 from datetime import date
 
 from pyspark.errors import AnalysisException
@@ -68,10 +70,10 @@ def _read_or_none(spark, path: str) -> DataFrame | None:
         return None
 
 
-def _next_month(period: str) -> str:
+def _month_end(period: str) -> str:
+    """Last microsecond of the month, so that every leg belongs to one month."""
     d = date.fromisoformat(period)
-    nxt = date(d.year + (d.month == 12), d.month % 12 + 1, 1)
-    return nxt.isoformat()
+    return f"{d.replace(day=monthrange(d.year, d.month)[1])} 23:59:59.999999"
 
 
 def statement_period_refresh(tables, store: str) -> DataFrame:
@@ -97,11 +99,14 @@ def statement_period_refresh(tables, store: str) -> DataFrame:
         # account bucket of that month in one distributed job.
         buckets = [r[0] for r in units.where(F.col("period") == period).select("account_bucket").collect()]
         ledger = tables.ledger.where(_bucket(F.col("account_id")).isin(buckets))
-        start, end = f"{period} 00:00:00", f"{_next_month(period)} 00:00:00"
+        start, end = f"{period} 00:00:00", _month_end(period)
         inputs = StatementInputs(TablesView(tables, ledger=ledger), start, end)
         fresh = account_statement(inputs).withColumns(
             {"period": F.lit(period), "account_bucket": _bucket(F.col("ledger_account_id"))}
         )
+        # A row without an account stands for every recomputed bucket, so that one that lost all its lines is replaced too.
+        marks = spark.createDataFrame([(period, b) for b in buckets], "period string, account_bucket int")
+        fresh = fresh.unionByName(marks, allowMissingColumns=True)
         (
             fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -119,6 +124,6 @@ def statement_period_refresh(tables, store: str) -> DataFrame:
     result = _read_or_none(spark, statements_dir)
     if result is None:
         return spark.createDataFrame([], "period string, ledger_account_id bigint, lines bigint")
-    return result.groupBy(F.col("period").cast("string").alias("period"), "ledger_account_id").agg(
+    return result.where(F.col("ledger_account_id").isNotNull()).groupBy(F.col("period").cast("string").alias("period"), "ledger_account_id").agg(
         F.count(F.lit(1)).alias("lines")
     )

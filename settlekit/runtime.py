@@ -1,4 +1,4 @@
-"""Session-level helpers: recommended settings, shared work folders, size-checked broadcasts."""
+"""Session-level helpers: recommended settings, shared work folders, written intermediates."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings the jobs are planned for.  AQE re-plans joins at run time
 # (broadcasting sides measured small, splitting skewed partitions) and
@@ -20,9 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
-# Largest row count of a dimension we are willing to broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs are planned for."""
@@ -48,7 +44,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         base = tempfile.mkdtemp(prefix="settlekit-")
         spark.conf.set("spark.checkpoint.dir", base)
@@ -69,14 +65,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = work_dir(df.sparkSession, "materialized")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unmarked, so the join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions.money import signed_amount
 from settlekit.operators.payouts import PAYOUT_COVERAGE_CHECK_SQL, payout_coverage
-from settlekit.runtime import sized_broadcast
 from settlekit.schemas import LEDGER
 from settlekit.streaming.ledger_stream import file_glob
 
@@ -30,6 +30,19 @@ def account_bucket(account: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(account), F.lit(ACCOUNT_BUCKETS)).cast("int")
 
 
+def coverage_legs(ledger: DataFrame) -> DataFrame:
+    """What payout coverage needs of each leg."""
+    return ledger.select(
+        "account_id",
+        "document_id",
+        "document_type",
+        "leg_type",
+        signed_amount().alias("signed_amount"),
+        "created_at",
+        account_bucket(F.col("account_id")).alias("account_bucket"),
+    )
+
+
 def start_coverage_stream(
     spark: SparkSession,
     source: str,
@@ -40,17 +53,9 @@ def start_coverage_stream(
     available_now: bool = True,
 ):
     """Start the coverage stream over ``source``; returns the StreamingQuery."""
-    ids = sized_broadcast(accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct())
+    ids = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
     stream = spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch).parquet(file_glob(source))
-    legs = stream.join(ids, "account_id", "left_semi").select(
-        "account_id",
-        "document_id",
-        "document_type",
-        "leg_type",
-        signed_amount().alias("signed_amount"),
-        "created_at",
-        account_bucket(F.col("account_id")).alias("account_bucket"),
-    )
+    legs = coverage_legs(stream.join(ids, "account_id", "left_semi"))
     legs_dir = os.path.join(out_dir, "legs")
     results_dir = os.path.join(out_dir, "results")
 
@@ -71,8 +76,10 @@ def start_coverage_stream(
         coverage = payout_coverage(stored, payout_orders).withColumn(
             "account_bucket", account_bucket(F.col("account_id"))
         )
+        # A row without an account stands for every touched bucket, so that one that lost all its payouts is replaced too.
+        marks = spark.createDataFrame([(b,) for b in touched], "account_bucket int")
         (
-            coverage.write.mode("overwrite")
+            coverage.unionByName(marks, allowMissingColumns=True).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("account_bucket")
             .parquet(results_dir)
@@ -85,9 +92,15 @@ def start_coverage_stream(
     return writer.start()
 
 
-def current_coverage(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The results table: one row per regular payout but each account's first."""
-    return spark.read.parquet(os.path.join(out_dir, "results")).drop("account_bucket")
+def current_coverage(spark: SparkSession, payout_orders: DataFrame, out_dir: str) -> DataFrame:
+    """The results table: one row per regular payout but each account's first; empty before the first payout."""
+    schema = payout_coverage(coverage_legs(spark.createDataFrame([], LEDGER)), payout_orders).schema
+    results_dir = os.path.join(out_dir, "results")
+    try:
+        stored = spark.read.parquet(results_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return stored.where(F.col("account_id").isNotNull()).select(*schema.names)
 
 
 def stream_payout_coverage(
@@ -101,7 +114,7 @@ def stream_payout_coverage(
     """Run the coverage stream until the source is drained and return the results table."""
     query = start_coverage_stream(spark, source, accounts, payout_orders, out_dir, files_per_batch)
     query.awaitTermination()
-    return current_coverage(spark, out_dir)
+    return current_coverage(spark, payout_orders, out_dir)
 
 
 def _unbounded(sql: str) -> str:

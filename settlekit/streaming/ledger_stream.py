@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from settlekit import codes, schemas
 from settlekit.functions.money import signed_amount
-from settlekit.runtime import sized_broadcast
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 W = "decimal(28,2)"
@@ -44,7 +43,7 @@ def file_glob(path: str) -> str:
 
 def counted_legs(stream: DataFrame, accounts: DataFrame) -> DataFrame:
     """Legs that count: time and amount present, direction exactly NC or ND, known account."""
-    ids = sized_broadcast(accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct())
+    ids = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
     valid = stream.where(
         F.col("created_at").isNotNull()
         & F.col("amount").isNotNull()

@@ -189,3 +189,55 @@ def test_new_legs_drops_earlier_repeats_null_safe_and_keeps_a_replayed_batch(spa
     # Same row but another amount is a different leg.
     other = legs([(1, "t2", "x", "7.01", 3)])
     assert new_legs(other, stored, 1).count() == 1
+
+
+def _ledger(spark, rows):
+    """Made-up legs: (account, document, type, leg type, direction, amount, time)."""
+    names = [f.name for f in schemas.LEDGER.fields]
+    given = ["account_id", "document_id", "document_type", "leg_type", "direction", "amount", "created_at"]
+    frame = spark.createDataFrame(rows, "account_id long, document_id string, document_type string, leg_type string,"
+                                  " direction string, amount string, created_at string")
+    return frame.select(*[(F.col(n) if n in given else F.lit(None)).cast(schemas.LEDGER[n].dataType).alias(n) for n in names])
+
+
+def test_ingest_of_a_clean_and_of_a_bad_ledger(spark, scratch_dir):
+    accounts = spark.createDataFrame([(1,)], "account_id long")
+    good = (1, "a", "ORDER", "SALES", "NC", "5.00", "2024-01-02 00:00:00")
+    for name, row, outcome in [("good", good, "valid"), ("bad", (*good[:4], "xx", *good[5:]), "bad_direction")]:
+        path = os.path.join(scratch_dir, name)
+        _ledger(spark, [row]).write.parquet(path)
+        counts = ledger_ingest(spark, path, accounts, os.path.join(scratch_dir, name + "-out"))
+        assert [tuple(r) for r in counts.collect()] == [(outcome, 1)]
+
+
+def test_batch_export_without_closed_batches_and_with_line_breaks(spark, scratch_dir):
+    report = reports.settlement_report(StatementInputs(GoldenTables(spark), *PERIOD), _profiles(spark))
+    assert batch_export(report.where("false"), os.path.join(scratch_dir, "none")).collect() == []
+    broken = report.withColumn("description", F.lit("one\ntwo"))
+    files = batch_export(broken, os.path.join(scratch_dir, "breaks")).collect()
+    assert sorted(f.rows for f in files) == [3, 5]
+
+
+def test_coverage_stream_without_payouts(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "ledger.parquet")
+    _ledger(spark, [(1, "a", "ORDER", "SALES", "NC", "5.00", "2024-01-02 00:00:00")]).write.parquet(source)
+    accounts = spark.createDataFrame([(1,)], "account_id long")
+    orders = spark.createDataFrame([], schemas.TABLES["payout_orders"])
+    assert stream_payout_coverage(spark, source, accounts, orders, os.path.join(scratch_dir, "out")).collect() == []
+
+
+def test_times_and_numbers_do_not_depend_on_session_or_rounding(spark):
+    from settlekit.functions.text import whole_number
+    from settlekit.functions.timefmt import date_key, timestamp_text
+    from settlekit.operators.ordered import time_bucket
+
+    frame = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:15.123456' AS t")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = frame.select(timestamp_text("t"), date_key("t"), time_bucket("t").cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == ("2024-03-10 02:30:15.123", "20240310", "2024-03-10 02:30:00")
+    texts = spark.createDataFrame([("12.0000001",), ("12.0",), (" 7 ",), ("x",)], "t string")
+    assert [r[0] for r in texts.select(whole_number("t")).collect()] == [None, 12, 7, None]
