@@ -173,13 +173,13 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 def page_weights(pages: DataFrame, html_col: str = "html", id_col: str = "page_id") -> dict[str, float]:
     """Weights learned from at most ``LABELLED_PAGES`` pages that mark their article with an element."""
-    labelled = (
-        pages.filter(F.lower(html_col).rlike("<(article|main)[ >]"))
-        .select(F.xxhash64(id_col).alias("order"), F.col(html_col).alias("html"))
-        .orderBy("order", "html")
-        .limit(LABELLED_PAGES)
+    labelled = pages.filter(F.lower(html_col).rlike("<(article|main)[ >]")).select(
+        F.xxhash64(id_col).alias("order"), F.xxhash64(html_col).alias("version"), F.col(html_col).alias("html")
     )
-    return learn_weights([row["html"] for row in labelled.toLocalIterator()])
+    # The sample is drawn from hashes alone, so that no task gathers whole pages of all the others.
+    drawn = labelled.select("order", "version").distinct().orderBy("order", "version").limit(LABELLED_PAGES)
+    chosen = labelled.join(F.broadcast(drawn), ["order", "version"]).dropDuplicates(["order", "version"])
+    return learn_weights([row["html"] for row in chosen.toLocalIterator()])
 
 
 def extract(pages: DataFrame, weights: dict[str, float], html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
