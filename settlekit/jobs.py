@@ -37,8 +37,8 @@ def oracle(sql_template: str) -> str:
     return sql_template.replace("{start}", DEFAULT_START).replace("{end}", DEFAULT_END)
 
 
-def _inputs(spark: SparkSession, folder: str) -> StatementInputs:
-    return StatementInputs(Tables(spark, folder), DEFAULT_START, DEFAULT_END)
+def _inputs(spark: SparkSession, folder: str, materialize: bool = True) -> StatementInputs:
+    return StatementInputs(Tables(spark, folder), DEFAULT_START, DEFAULT_END, materialize)
 
 
 def _legs(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,7 +102,7 @@ def operation_reversal_components_job(spark: SparkSession, folder: str) -> DataF
 
 def opening_balances_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored balances and type of every leg of a group's document at the group's first time."""
-    inp = _inputs(spark, folder)
+    inp = _inputs(spark, folder, materialize=False)
     return inp.openings.select(
         *groups.GROUP_KEY, "first_ts", "opening_leg_type", "balance_before", "frozen_before", "reserved_before"
     )
@@ -269,32 +269,32 @@ def refund_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def payout_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Payout lines (to the merchant's bank or to suppliers)."""
-    return lines.payout_line_detail(_inputs(spark, folder)).drop("account_name", "currency")
+    return lines.payout_line_detail(_inputs(spark, folder, materialize=False)).drop("account_name", "currency")
 
 
 def payout_refund_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of payouts that bounced back."""
-    return lines.payout_refund_line_detail(_inputs(spark, folder)).drop("account_name", "currency")
+    return lines.payout_refund_line_detail(_inputs(spark, folder, materialize=False)).drop("account_name", "currency")
 
 
 def transfer_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Outgoing account-to-account transfer lines."""
-    return lines.transfer_line_detail(_inputs(spark, folder)).drop("account_name", "currency")
+    return lines.transfer_line_detail(_inputs(spark, folder, materialize=False)).drop("account_name", "currency")
 
 
 def adjustment_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Discretionary adjustment lines."""
-    return lines.adjustment_line_detail(_inputs(spark, folder)).drop("account_name", "currency")
+    return lines.adjustment_line_detail(_inputs(spark, folder, materialize=False)).drop("account_name", "currency")
 
 
 def card_request_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Prepaid-card request lines."""
-    return lines.card_request_line_detail(_inputs(spark, folder)).drop("account_name", "currency")
+    return lines.card_request_line_detail(_inputs(spark, folder, materialize=False)).drop("account_name", "currency")
 
 
 def hold_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Freeze, unfreeze and reserve-release lines."""
-    return lines.hold_line_detail(_inputs(spark, folder)).drop("account_name", "currency")
+    return lines.hold_line_detail(_inputs(spark, folder, materialize=False)).drop("account_name", "currency")
 
 
 def union_lines_job(spark: SparkSession, folder: str) -> DataFrame:

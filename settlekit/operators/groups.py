@@ -49,6 +49,7 @@ def _sale_reversal_of(code: str) -> str:
 
 
 _PAYOUT_REVERSAL = _type_in(codes.PAYOUT_REVERSAL_TYPES)
+_PAYOUT_NET_LEG = f"document_type = {_quoted(codes.DOC_PAYOUT)} AND NOT ({_PAYOUT_REVERSAL})"
 
 
 def reversal_conditions() -> dict[str, str]:
@@ -100,11 +101,14 @@ def component_sql() -> dict[str, str]:
             "payout_time": _max_of(_type_in(codes.PAYOUT_TIME_TYPES), "created_at"),
             "payout_fee": _max_of(_type_in(codes.PAYOUT_FEE_TYPES)),
             "payout_fee_vat": _max_of(_type_in(codes.PAYOUT_FEE_VAT_TYPES)),
+            "payout_net": f"sum(CASE WHEN {_PAYOUT_NET_LEG} THEN signed_amount END)",
+            "payout_net_legs": f"count(CASE WHEN {_PAYOUT_NET_LEG} THEN 1 END)",
             "payout_reversal_amount": _max_of(p),
             "payout_reversal_time": _max_of(p, "created_at"),
             "payout_reversal_fee": _max_of(f"{p} AND {_desc_like(codes.PAYOUT_REVERSAL_FEE_PATTERN)}"),
             "payout_reversal_fee_vat": _max_of(f"{p} AND {_desc_like(codes.PAYOUT_REVERSAL_FEE_VAT_PATTERN)}"),
             "payout_reversal_net": f"sum(CASE WHEN {p} THEN signed_amount END)",
+            "payout_reversal_legs": f"count(CASE WHEN {p} THEN 1 END)",
             "transfer_amount": _max_of(_type_is(codes.DOC_TRANSFER)),
             "transfer_time": _max_of(_type_is(codes.DOC_TRANSFER), "created_at"),
             "transfer_fee": _max_of(_type_is("ACCOUNT_TRANSFER_COMISSION")),

@@ -14,15 +14,14 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit import codes
 from settlekit.functions.money import nonzero_total, zero_if_null
 from settlekit.operators.groups import GROUP_KEY, opening_legs, operation_groups
 from settlekit.operators.legs import signed_legs
-from settlekit.operators.payouts import payout_net, payout_reversal_net
-from settlekit.operators.sales import referenced_transactions, sales_detail
+from settlekit.operators.sales import paying_cards, referenced_transactions, sales_detail
 from settlekit.runtime import materialize
 
 W = "decimal(28,2)"
@@ -43,6 +42,7 @@ LINE_FIELDS: list[tuple[str, str]] = [
     ("payer_phone", "string"),
     ("payer_address", "string"),
     ("payer_country", "string"),
+    ("card_number", "string"),
     ("requested_currency", "string"),
     ("requested_amount", "decimal(18,2)"),
     ("payment_method", "string"),
@@ -84,7 +84,9 @@ class StatementInputs:
     Operation groups, opening legs and referenced transactions are read by
     several builders of one statement.  With ``materialize`` (the default)
     each is computed once into the shared checkpoint folder, so the plan reads
-    them instead of repeating the aggregation and joins in every branch.
+    them instead of repeating the aggregation and joins in every branch.  A
+    single builder that needs one document type does better without: its filter
+    and its choice of columns then reach the ledger scan.
     """
 
     tables: object
@@ -122,7 +124,7 @@ class StatementInputs:
     @property
     def referenced(self) -> DataFrame:
         return self._get(
-            "referenced", lambda: referenced_transactions(self.legs, self.tables.transactions), shared=True
+            "referenced", lambda: referenced_transactions(self.groups, self.tables.transactions), shared=True
         )
 
     @property
@@ -145,8 +147,10 @@ def _available(balance: Column, with_reserve: bool) -> Column:
     return balance - held
 
 
-def _openings_of(inputs: StatementInputs, leg_type: str) -> DataFrame:
-    return inputs.openings.where(F.col("opening_leg_type") == leg_type).drop("first_ts")
+def _openings_of(inputs: StatementInputs, document_type: str) -> DataFrame:
+    """Opening legs of a document type's groups that have the leg type of the same name."""
+    is_own = (F.col("document_type") == document_type) & (F.col("opening_leg_type") == document_type)
+    return inputs.openings.where(is_own).drop("first_ts")
 
 
 def _sale_base(inputs: StatementInputs) -> DataFrame:
@@ -157,7 +161,8 @@ def _sale_base(inputs: StatementInputs) -> DataFrame:
     pairs them crosswise.  Opening legs are reduced to the fields lines use.
     """
     t = inputs.tables
-    detail = sales_detail(inputs.referenced, t.sales_orders, t.agreements, t.transaction_extras, t.promotions)
+    cards = paying_cards(t.transaction_cards, t.cards)
+    detail = sales_detail(inputs.referenced, t.sales_orders, t.agreements, t.transaction_extras, t.promotions, cards)
     groups = inputs.groups.withColumnRenamed("related_id", "transaction_id")
     openings = (
         inputs.openings.select(
@@ -192,6 +197,7 @@ def _sale_like_line(base: DataFrame, values: dict[str, Column]) -> DataFrame:
         "payer_phone": F.col("payer_phone"),
         "payer_address": F.col("payer_address"),
         "payer_country": F.col("payer_country"),
+        "card_number": F.col("card_number"),
         "payment_method": F.col("payment_method"),
         "promotion": F.col("promotion"),
         "authorization_code": F.col("authorization_code_text"),
@@ -272,17 +278,25 @@ def refund_lines(inputs: StatementInputs) -> DataFrame:
     return sale_and_refund_lines(inputs).where(F.col("operation_type") != codes.LABEL_SALE)
 
 
-def _payout_groups(inputs: StatementInputs, document_type: str) -> DataFrame:
-    groups = inputs.groups.where(F.col("document_type") == document_type)
+def _payout_groups(inputs: StatementInputs, document_type: str, net: str, legs: str) -> DataFrame:
+    """Groups of payout documents with an order; ``net`` becomes the sum over the whole document.
+
+    ``legs`` counts the legs behind the net; documents without any give no row.
+    """
+    document = Window.partitionBy("account_id", "document_id")
+    groups = (
+        inputs.groups.where(F.col("document_type") == document_type)
+        .withColumn(net, F.sum(net).over(document).cast(W))
+        .withColumn(legs, F.sum(legs).over(document))
+        .where(F.col(legs) > 0)
+    )
     return groups.join(inputs.payout_orders, ["account_id", "document_id"], "inner")
 
 
 def payout_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFrame:
     """Typed payout lines (contract columns): one per opening PAYMENT_ORDER leg of a payout group."""
-    g = _payout_groups(inputs, codes.DOC_PAYOUT)
+    g = _payout_groups(inputs, codes.DOC_PAYOUT, "payout_net", "payout_net_legs")
     g = g.join(_openings_of(inputs, codes.DOC_PAYOUT), GROUP_KEY, "inner")
-    nets = payout_net(inputs.legs).withColumnRenamed("net", "payout_net")
-    g = g.join(nets, ["account_id", "document_id"], "inner")
     label = F.when(F.col("transfer_type") == codes.SUPPLIER_PAYMENT, F.lit(codes.LABEL_SUPPLIER_PAYOUT)).otherwise(
         F.lit(codes.LABEL_PAYOUT)
     )
@@ -307,18 +321,14 @@ def payout_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFram
 
 def payout_refund_line_detail(inputs: StatementInputs, unique: bool = True) -> DataFrame:
     """Typed payout refund lines: payout reversals whose payout is paid out in the period."""
-    g = _payout_groups(inputs, codes.DOC_PAYOUT_REVERSION)
-    paid = (
-        inputs.legs.where(F.col("document_type") == codes.DOC_PAYOUT).select("account_id", "document_id").distinct()
-    )
+    g = _payout_groups(inputs, codes.DOC_PAYOUT_REVERSION, "payout_reversal_net", "payout_reversal_legs")
+    paid = inputs.groups.where(F.col("document_type") == codes.DOC_PAYOUT).select("account_id", "document_id")
     g = g.join(paid, ["account_id", "document_id"], "left_semi")
     g = g.join(_openings_of(inputs, codes.DOC_PAYOUT_REVERSION), GROUP_KEY, "inner")
-    nets = payout_reversal_net(inputs.legs).withColumnRenamed("net", "reversal_net")
-    g = g.join(nets, ["account_id", "document_id"], "inner")
     label = F.when(
         F.col("transfer_type") == codes.SUPPLIER_PAYMENT, F.lit(codes.LABEL_SUPPLIER_PAYOUT_REFUND)
     ).otherwise(F.lit(codes.LABEL_PAYOUT_REFUND))
-    balance = F.col("balance_before") + F.col("reversal_net")
+    balance = F.col("balance_before") + F.col("payout_reversal_net")
     out = g.select(
         "account_id",
         "payout_id",
@@ -328,7 +338,7 @@ def payout_refund_line_detail(inputs: StatementInputs, unique: bool = True) -> D
         F.col("payout_reversal_fee").alias("fee"),
         F.col("payout_reversal_fee_vat").alias("fee_tax"),
         F.col("rev_payout_iibb").alias("retentions"),
-        F.col("reversal_net").cast(W).alias("net"),
+        F.col("payout_reversal_net").cast(W).alias("net"),
         balance.cast(W).alias("balance"),
         _available(balance, False).cast(W).alias("available"),
         "account_name",

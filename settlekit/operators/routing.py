@@ -16,23 +16,33 @@ def operation_routing(inputs: StatementInputs) -> DataFrame:
     The label follows the line builders: sales and refunds by transaction
     type and opening leg; payouts, payout refunds, transfers, adjustments and
     card requests by document type, opening leg and their reference table.
-    ``label`` is NULL for groups that give no statement line.
+    ``label`` is NULL for groups that give no statement line, among them sales
+    whose order or agreement is missing and the incoming side of a transfer.
     """
     t = inputs.tables
     openings = inputs.openings.select(*GROUP_KEY, "opening_leg_type").distinct()
-    txn = inputs.referenced.select(
-        "account_id", F.col("transaction_id").alias("related_id"), "transaction_type"
+    orders = t.sales_orders.select("order_id").distinct().withColumn("has_order", F.lit(True))
+    agreements = t.agreements.select("agreement_id").distinct().withColumn("has_agreement", F.lit(True))
+    txn = (
+        inputs.referenced.join(orders, "order_id", "left")
+        .join(agreements, "agreement_id", "left")
+        .select(
+            "account_id",
+            F.col("transaction_id").alias("related_id"),
+            "transaction_type",
+            (F.col("has_order") & F.col("has_agreement")).alias("described"),
+        )
     )
-    po = inputs.payout_orders.select("account_id", "document_id", "transfer_type")
+    po = inputs.payout_orders.select("account_id", "document_id", "transfer_type").distinct().withColumn("has_po", F.lit(True))
     paid = (
-        inputs.legs.where(F.col("document_type") == codes.DOC_PAYOUT)
+        inputs.groups.where(F.col("document_type") == codes.DOC_PAYOUT)
         .select("account_id", "document_id")
         .distinct()
         .withColumn("paid", F.lit(True))
     )
     transfers = t.account_transfers.select(
         F.col("source_account_id").alias("account_id"), F.col("transfer_id").alias("document_id")
-    ).withColumn("is_source", F.lit(True))
+    ).distinct().withColumn("is_source", F.lit(True))
     adjustments = t.adjustments.select(F.col("adjustment_id").alias("document_id")).distinct().withColumn(
         "is_adjustment", F.lit(True)
     )
@@ -49,11 +59,11 @@ def operation_routing(inputs: StatementInputs) -> DataFrame:
     )
     doc, opening, ttype = F.col("document_type"), F.col("opening_leg_type"), F.col("transaction_type")
     supplier = F.col("transfer_type") == codes.SUPPLIER_PAYMENT
-    has_po = F.col("transfer_type").isNotNull()
+    described, has_po = F.col("described"), F.col("has_po")
     label = (
-        F.when(ttype.isin(codes.SALE_TRANSACTION_TYPES) & ~opening.isin(codes.SALE_OPENING_EXCLUDED), F.lit(codes.LABEL_SALE))
+        F.when(described & ttype.isin(codes.SALE_TRANSACTION_TYPES) & ~opening.isin(codes.SALE_OPENING_EXCLUDED), F.lit(codes.LABEL_SALE))
         .when(
-            ttype.isin(codes.REFUND_TRANSACTION_TYPES) & opening.isin(codes.REFUND_OPENING_TYPES),
+            described & ttype.isin(codes.REFUND_TRANSACTION_TYPES) & opening.isin(codes.REFUND_OPENING_TYPES),
             F.when(ttype.isin("VOID", "REFUND"), F.lit(codes.LABEL_REFUND)).otherwise(ttype),
         )
         .when(

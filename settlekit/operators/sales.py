@@ -14,7 +14,8 @@ def referenced_transactions(legs: DataFrame, transactions: DataFrame) -> DataFra
 
     One row per distinct (account, related transaction) that exists in
     ``transactions``; the same transaction appears once per account naming it.
-    All transaction columns are kept.
+    All transaction columns are kept.  ``legs`` may also be the operation
+    groups of the legs, which name the same transactions in fewer rows.
     """
     named = (
         legs.where(F.col("document_type").isin(codes.SALE_DOCUMENT_TYPES))
@@ -24,31 +25,28 @@ def referenced_transactions(legs: DataFrame, transactions: DataFrame) -> DataFra
     return named.join(transactions, "transaction_id", "inner")
 
 
-def payer_columns(t_prefix: str = "", o_prefix: str = "") -> list:
-    """Payer contact fields: first non-NULL of the transaction's and order's columns, else ''."""
-
-    def t(c):
-        return F.col(t_prefix + c)
-
-    def o(c):
-        return F.col(o_prefix + c)
+def payer_columns(more_names: tuple[str, ...] = ()) -> list:
+    """Payer contact fields: first non-NULL of the transaction's and order's columns, else ''.
 
+    ``more_names`` are columns to take the payer's name from when both lack it.
+    """
     return [
-        blank(F.coalesce(t("payer_email"), o("buyer_email"))).alias("payer_email"),
-        blank(F.coalesce(t("payer_name"), o("buyer_name"))).alias("payer_name"),
-        blank(F.coalesce(t("payer_document"), o("buyer_document"))).alias("payer_document"),
-        scrub_delimiters(blank(F.coalesce(o("shipping_country"), o("buyer_country"), t("billing_country")))).alias(
-            "payer_country"
+        blank(F.coalesce("payer_email", "buyer_email")).alias("payer_email"),
+        blank(F.coalesce("payer_name", "buyer_name", *more_names)).alias("payer_name"),
+        blank(F.coalesce("payer_document", "buyer_document")).alias("payer_document"),
+        scrub_delimiters(blank(F.coalesce("shipping_country", "buyer_country", "billing_country"))).alias("payer_country"),
+        scrub_delimiters(blank(F.coalesce("shipping_street", "buyer_street", "billing_street"))).alias("payer_address"),
+        scrub_delimiters(blank(F.coalesce("payer_phone", "buyer_phone", "shipping_phone", "buyer_address_phone"))).alias(
+            "payer_phone"
         ),
-        scrub_delimiters(blank(F.coalesce(o("shipping_street"), o("buyer_street"), t("billing_street")))).alias(
-            "payer_address"
-        ),
-        scrub_delimiters(
-            blank(F.coalesce(t("payer_phone"), o("buyer_phone"), o("shipping_phone"), o("buyer_address_phone")))
-        ).alias("payer_phone"),
     ]
 
 
+def paying_cards(transaction_cards: DataFrame, cards: DataFrame) -> DataFrame:
+    """Holder and masked number of the card that paid each transaction; unknown cards are left out."""
+    return transaction_cards.join(cards, "card_id").select("transaction_id", "holder_name", "masked_number")
+
+
 def _orders(sales_orders: DataFrame) -> DataFrame:
     return sales_orders.select(
         "order_id",
@@ -80,6 +78,7 @@ def sales_detail(
     agreements: DataFrame,
     transaction_extras: DataFrame,
     promotions: DataFrame,
+    paid_with: DataFrame | None = None,
 ) -> DataFrame:
     """Transactions with their order, agreement, extras and promotion.
 
@@ -87,7 +86,9 @@ def sales_detail(
     gives one row (repeats kept); a transaction without extras keeps one row.
     The promotion is looked up by the extras' text id read as a whole number,
     so junk ids simply match nothing.  Extra columns of ``transactions`` (such
-    as the naming account) are carried through.
+    as the naming account) are carried through.  ``paid_with`` (see
+    :func:`paying_cards`) adds the card's masked number, and its holder names
+    the payer when transaction and order don't.
     """
     agreements = agreements.select("agreement_id", "payment_method")
     promos = promotions.select("promotion_id", F.col("name").alias("promotion_name"))
@@ -102,7 +103,10 @@ def sales_detail(
     d = d.join(agreements, "agreement_id", "inner")
     d = d.join(extras, "transaction_id", "left")
     d = d.join(promos, d["extra_promotion_id"] == promos["promotion_id"], "left").drop("promotion_id")
+    if paid_with is not None:
+        d = d.join(paid_with, "transaction_id", "left").withColumn("card_number", blank("masked_number")).drop("masked_number")
     raw_contact = {
+        "holder_name",
         "payer_email",
         "payer_name",
         "payer_document",
@@ -125,7 +129,7 @@ def sales_detail(
         blank("extra_installments").alias("installments"),
         blank("promotion_name").alias("promotion"),
         blank("authorization_code").alias("authorization_code_text"),
-        *payer_columns(),
+        *payer_columns(() if paid_with is None else ("holder_name",)),
     )
 
 

@@ -83,6 +83,8 @@ TRANSACTION_EXTRAS = _schema(
     ("requested_currency", S),
     ("requested_amount", MONEY),
 )
+CARDS = _schema(("card_id", L), ("holder_name", S), ("masked_number", S))
+TRANSACTION_CARDS = _schema(("transaction_id", S), ("card_id", L))
 PAYOUT_ORDERS = _schema(("payout_id", L), ("account_id", L), ("transfer_type", S))
 ACCOUNT_TRANSFERS = _schema(("transfer_id", S), ("source_account_id", L))
 ADJUSTMENTS = _schema(("adjustment_id", S), ("account_id", L), ("description", S))
@@ -97,6 +99,8 @@ TABLES = {
     "agreements": AGREEMENTS,
     "promotions": PROMOTIONS,
     "transaction_extras": TRANSACTION_EXTRAS,
+    "cards": CARDS,
+    "transaction_cards": TRANSACTION_CARDS,
     "payout_orders": PAYOUT_ORDERS,
     "account_transfers": ACCOUNT_TRANSFERS,
     "adjustments": ADJUSTMENTS,

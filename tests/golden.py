@@ -83,6 +83,8 @@ class GoldenTables:
         self.agreements = spark.createDataFrame([(5, "CARD")], schemas.AGREEMENTS)
         self.promotions = spark.createDataFrame([(7, "Promo 3x")], schemas.PROMOTIONS)
         self.transaction_extras = spark.createDataFrame([("T1", "3", " 7 ", "USD", Decimal("190.00"))], schemas.TRANSACTION_EXTRAS)
+        self.cards = spark.createDataFrame([(1, "Ana Card", "411111******1111")], schemas.CARDS)
+        self.transaction_cards = spark.createDataFrame([("T1", 1), ("T2", 1)], schemas.TRANSACTION_CARDS)
         self.payout_orders = spark.createDataFrame(
             [(901, 1, "BANK_TRANSFER"), (902, 1, "BANK_TRANSFER"), (903, 1, "BANK_TRANSFER")], schemas.PAYOUT_ORDERS
         )
