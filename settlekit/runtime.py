@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Folders that materialize wrote in this process and nobody deleted yet.
+_written: list[str] = []
+
 
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs are planned for."""
@@ -60,8 +63,21 @@ def materialize(df: DataFrame) -> DataFrame:
     readers scan the table, with column pruning and size statistics, instead
     of recomputing it, and a lost executor does not force recomputation from
     the ledger.  The plan runs once (a reliable RDD checkpoint would run it
-    twice unless cached).  The table is kept for the session.
+    twice unless cached).  The table stays until :func:`remove_intermediates`.
     """
     path = work_dir(df.sparkSession, "materialized")
+    _written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete the tables that :func:`materialize` wrote in this process.
+
+    Call it once the results built on them are written: DataFrames that still
+    read such a table can't be computed any more.
+    """
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    while _written:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+        folder.getFileSystem(settings).delete(folder, True)
