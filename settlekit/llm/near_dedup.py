@@ -6,22 +6,26 @@ power of ``STEP``, in one byte.  Registers of two sets merge by taking the
 larger byte, and are equal about as often as the sets overlap.
 
 * Documents with the same set collapse to the smallest id.
-* Runs of ``BAND`` registers put sets into buckets.  A bucket's members meet
-  its first ``LEADERS`` members, never each other, so a bucket of any size
-  gives a number of pairs in proportion to it.
+* Runs of ``BAND`` registers put sets into buckets.  A bucket's members first
+  meet its first ``LEADERS`` members, which joins most large groups with a
+  number of pairs in proportion to their size.
 * The likelihood of a pair's larger, smaller and equal registers, given both
   sizes, estimates the similarity; clearly different pairs go.
 * The rest is verified on the full sets, and links form components.
+* Then all bucket mates that are still in different components meet, block by
+  block inside tasks, and likely pairs are verified in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from settlekit.llm.batches import slices
 from settlekit.llm.components import components
@@ -36,6 +40,9 @@ STEP = 1.1
 # Register value of an exponential minimum of 1; larger minima count down to 0.
 OFFSET = 24
 LEADERS = 4
+# Members of a large bucket are compared in blocks of about this many, and so many pairs at a time.
+BLOCK = 1024
+PAIRS = 1 << 16
 # More than five standard errors of the estimate at a similarity of 0.8.
 MARGIN = 0.15
 
@@ -91,11 +98,15 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def bucket_rows(sets: DataFrame, *columns: Column | str) -> DataFrame:
+    """``columns`` of every set with band and bucket, once for each of its buckets."""
+    rows = sets.select(*columns, "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
+    return rows.withColumn("bucket", F.xxhash64("band", F.expr(f"substring(registers, band * {BAND} + 1, {BAND})"))).drop("registers")
+
+
 def candidate_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of distinct sets that share a bucket, b being one of its first members."""
-    rows = sets.select(
-        F.struct("id", "size").alias("item"), "registers", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
-    ).select("item", F.xxhash64("band", F.expr(f"substring(registers, band * {BAND} + 1, {BAND})")).alias("bucket"))
+    rows = bucket_rows(sets, F.struct("id", "size").alias("item"))
     so_far = Window.partitionBy("bucket").orderBy("item").rowsBetween(Window.unboundedPreceding, -1)
     leaders = F.array(*[F.nth_value("item", i + 1).over(so_far) for i in range(LEADERS)])
     return (
@@ -128,6 +139,88 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, pairs.schema)
 
 
+def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each unit, from batches in order of unit."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        unit = batch.column("unit").to_numpy()
+        for start, end in pairwise([0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1), len(unit)]):
+            if start < end:
+                if held and unit[start] != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = unit[start]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def separate_pairs(sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Likely pairs (a, b) among all bucket mates that ``roots`` leaves in different components.
+
+    One side of such a pair is outside the bucket's most common component.  So
+    blocks of those outside meet blocks of all members, and a large component
+    with few others in its buckets costs no more than its size.  A pair that
+    shares several buckets is reported by the first one.
+    """
+    placed = materialize(
+        sets.join(roots, F.col("id") == F.col("member"), "left").select("id", "size", "registers", F.coalesce("root", "id").alias("root"))
+    )
+    rows = bucket_rows(placed, "id", "root")
+    blocks = lambda count: F.ceil(count / BLOCK).cast("int")
+    # In smaller buckets everybody has met everybody as a leader.
+    mixed_buckets = (
+        rows.groupBy("bucket", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("common"))
+        .filter((F.col("all") > LEADERS + 1) & (F.col("most") < F.col("all")))
+        .select("bucket", "common", blocks(F.col("all")).alias("all"), blocks(F.col("all") - F.col("most")).alias("others"))
+    )
+    members = materialize(rows.join(mixed_buckets, "bucket"))
+    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    unit = F.xxhash64("bucket", "other", "any").alias("unit")
+    common = (F.col("root") == F.col("common")).alias("common")
+    outside = members.filter("root <> common").select("*", block("others").alias("other"), every("all").alias("any"))
+    anybody = members.select("*", block("all").alias("any"), every("others").alias("other"))
+    sides = outside.select(unit, "id", "band", common, F.lit(True).alias("outside")).unionByName(
+        anybody.select(unit, "id", "band", common, F.lit(False).alias("outside"))
+    )
+    id_type = sets.schema["id"].dataType
+    schema = T.StructType().add("a", id_type).add("b", id_type)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in units(batches):
+            ids, roots = (table.column(c).combine_chunks() for c in ("id", "root"))
+            names, families = (c.to_numpy(zero_copy_only=False) for c in (ids, roots))
+            size, common, outside = (table.column(c).to_numpy() for c in ("size", "common", "outside"))
+            values = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            band = table.column("band")[0].as_py()
+            # A band's registers as one number.
+            runs = np.zeros((len(values), BANDS, 8), np.uint8)
+            runs[:, :, :BAND] = values.reshape(-1, BANDS, BAND)
+            runs = runs.view(np.uint64)[:, :, 0]
+            left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+            step = max(1, PAIRS // max(1, len(right)))
+            for at in range(0, len(left), step):
+                some = left[at : at + step, None]
+                # Two members outside the common component meet twice; the larger id reports them.
+                meet = (families[some] != families[right]) & (common[right] | (names[some] > names[right]))
+                meet &= np.minimum(size[some], size[right]) >= np.maximum(size[some], size[right]) * similarity
+                i, j = np.nonzero(meet)
+                i, j = some[i, 0], right[j]
+                first = (runs[i] == runs[j]).argmax(1) == band
+                i, j = i[first], j[first]
+                if len(i):
+                    likely = estimated_similarity(values[i], values[j], size[i].astype(float), size[j].astype(float)) >= similarity - MARGIN
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(i[likely])), ids.take(pa.array(j[likely]))], names=["a", "b"])
+
+    found = sides.join(placed, "id").repartition("unit").sortWithinPartitions("unit").mapInArrow(run, schema)
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
 def verified_links(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     """Pairs whose full shingle sets have at least the similarity."""
     side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
@@ -145,6 +238,14 @@ def verified_links(pairs: DataFrame, texts: DataFrame, similarity: float, shingl
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, pairs.schema)
 
 
+def links_of(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """The verified ones of ``pairs``, whose texts are looked up in ``texts``."""
+    # Only texts that are in a pair are read again; one row for each id.
+    needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+    wanted = materialize(maybe_in(texts, "id", needed).join(needed, "id").groupBy("id").agg(F.min("text").alias("text")))
+    return verified_links(pairs, wanted, similarity, shingle_words)
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, similarity: float = 0.8
 ) -> DataFrame:
@@ -164,10 +265,11 @@ def near_duplicates(
         sketched.filter("size > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("id"), F.any_value("registers").alias("registers"))
     )
     pairs = materialize(likely_pairs(candidate_pairs(sets, similarity), sets, similarity))
-    # Only texts that are in a pair are read again; one row for each id.
-    needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = materialize(maybe_in(texts, "id", needed).join(needed, "id").groupBy("id").agg(F.min("text").alias("text")))
-    roots = components(verified_links(pairs, wanted, similarity, shingle_words))
+    roots = components(links_of(pairs, texts, similarity, shingle_words))
+    missed = materialize(separate_pairs(sets, roots, similarity).join(pairs, ["a", "b"], "left_anti"))
+    if not missed.isEmpty():
+        stars = roots.select(F.col("member").alias("a"), F.col("root").alias("b"))
+        roots = components(stars.unionByName(links_of(missed, texts, similarity, shingle_words)))
     groups = sets.join(roots, F.col("id") == F.col("member"), "left").select(*same, F.coalesce("root", "id").alias("component_id"))
     return sketched.join(groups, same, "left").select(
         F.col("id").alias(id_col),

@@ -93,6 +93,16 @@ def test_near_duplicates(docs, texts, size):
     assert {r.doc_id: tuple(r)[1:] for r in rows} == brute_groups(texts, size)
 
 
+def test_near_duplicates_in_a_large_family(spark):
+    # Made-up texts from one template: any two are 0.78 alike, and each is 0.82 alike with one other.
+    template = [f"t{i}" for i in range(350)]
+    texts = [" ".join([*template, *(f"p{i // 2}.{k}" for k in range(10)), *(f"o{i}.{k}" for k in range(40))]) for i in range(240)]
+    order = random.Random(8).sample(range(len(texts)), len(texts))
+    texts = [texts[i] for i in order]
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), shingle_words=1).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in rows} == brute_groups(texts, 1)
+
+
 def test_similarity_is_estimated_from_registers():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 2**63, 3000, dtype=np.uint64)
