@@ -204,7 +204,7 @@ def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for kind, start, end in plain_identifiers(rewriting.text):
         span = (kind, rewriting.source(start), rewriting.source(end, end=True))
-        if not any(k == kind and a < span[2] and span[1] < b for k, a, b in plain):
+        if not any(k == kind and a <= span[1] and span[2] <= b for k, a, b in plain):
             found.append(span)
     return found
 
@@ -213,8 +213,8 @@ def find_identifiers(docs: DataFrame, text_col: str = "text", keep: tuple[str, .
     """``keep`` columns with ``identifiers``: array of (kind, start, end, disguised) in order of place and kind.
 
     Offsets count code points of the whole text, the end exclusive.  Plain
-    identifiers are always reported; disguised ones are added where they
-    overlap no plain one of their kind.  NULL counts as the empty text.
+    identifiers are always reported; disguised ones are added unless they lie
+    within a plain one of their kind, which may be only a fragment of them.  NULL counts as the empty text.
     """
     kept = [docs.schema[c] for c in keep]
     item = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("disguised", "boolean")

@@ -253,6 +253,8 @@ def test_plain_identifiers():
         ("call plus one five five five one two three four five six seven", "phone", "plus one five five five one two three four five six seven"),
         ("ＪＯ@ｅxample．com", "email", "ＪＯ@ｅxample．com"),
         ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
+        ("to jоhn@example.com", "email", "jоhn@example.com"),
+        ("call +1 555 123 456７", "phone", "+1 555 123 456７"),
         ("pay 4111​1111 1111 1111 now", "card", "4111​1111 1111 1111"),
         ("host 10 dot 0 dot 0 dot 1.", "ip", "10 dot 0 dot 0 dot 1"),
     ],
