@@ -59,7 +59,7 @@ MARKS = re.compile(rf"(?i)(?P<at>{_AT})|(?P<dot>{_DOT})")
 # Cheap signs, in lower-cased text, that one of the two patterns can match at all.
 BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]")
 DOT_WORD = re.compile(r"\bdot\b")
-COUNTED = re.compile(rf"[ .-]{_DIGIT}[ .-]+{_DIGIT}")
+COUNTED = re.compile(rf"{_DIGIT}[ .-]+(?:{_DIGIT}|[0-9])")
 
 Span = tuple[str, int, int]
 

@@ -255,6 +255,8 @@ def test_plain_identifiers():
         ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
         ("to jоhn@example.com", "email", "jоhn@example.com"),
         ("call +1 555 123 456７", "phone", "+1 555 123 456７"),
+        ("plus one 5 5 5 1 2 3 4 5 6 7", "phone", "plus one 5 5 5 1 2 3 4 5 6 7"),
+        ("plus four 4 two 0 seven 9 four 6 zero 9 five 8", "phone", "plus four 4 two 0 seven 9 four 6 zero 9 five 8"),
         ("pay 4111​1111 1111 1111 now", "card", "4111​1111 1111 1111"),
         ("host 10 dot 0 dot 0 dot 1.", "ip", "10 dot 0 dot 0 dot 1"),
     ],
