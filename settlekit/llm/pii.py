@@ -45,7 +45,8 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + "|oh)"
 SPELLED = re.compile(rf"(?i)\b(?:plus[ -]+)?{_DIGIT}(?:[ .-]+(?:{_DIGIT}|[0-9]+)){{2,}}\b")
 WORD = re.compile(r"[A-Za-z]+[ ]?")
-# "name (at) host", "name at host dot tld"; a bare word counts only if a dot is written out or given behind it.
+# "name (at) host", "name at host dot tld", "first.last at host.tld".  If only "at" is written out, the name must
+# look like one of an address (a dot, an underscore or a digit after letters), since "look at host.tld" is prose.
 _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 ADDRESS = re.compile(
@@ -53,11 +54,14 @@ ADDRESS = re.compile(
     rf"(?:{_AT}[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*{_DOT}[a-z]{{2,}}"
     rf"|\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{{2,}}"
     rf"|@[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*{_DOT}[a-z]{{2,}})"
+    rf"|(?<![a-z0-9_%+.-])(?=[a-z][a-z0-9%+]*(?:[._][a-z0-9]|[0-9]|{_DOT}))[a-z0-9_%+-]++(?:(?:\.|{_DOT})[a-z0-9_%+-]++)*"
+    rf"\s+at\s+[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{{2,}}"
     rf"|[0-9]+(?:{_DOT}[0-9]+){{3}}"
 )
 MARKS = re.compile(rf"(?i)(?P<at>{_AT})|(?P<dot>{_DOT})")
 # Cheap signs, in lower-cased text, that one of the two patterns can match at all.
 BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]")
+AT_HOST = re.compile(r"\sat\s+[a-z0-9-]+\.[a-z0-9]")
 DOT_WORD = re.compile(r"\bdot\b")
 COUNTED = re.compile(rf"{_DIGIT}[ .-]+(?:{_DIGIT}|[0-9])")
 
@@ -197,7 +201,7 @@ def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:
     if COUNTED.search(rewriting.text.lower()):
         rewriting.replace(spelled_digits(rewriting.text))
     lowered = rewriting.text.lower()
-    if "dot" in lowered and DOT_WORD.search(lowered) or BRACKETED.search(lowered):
+    if "dot" in lowered and DOT_WORD.search(lowered) or BRACKETED.search(lowered) or AT_HOST.search(lowered):
         rewriting.replace(written_marks(rewriting.text))
     if len(rewriting.pieces) == 1:
         return []

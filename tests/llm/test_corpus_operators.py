@@ -257,6 +257,8 @@ def test_plain_identifiers():
         ("call +1 555 123 456７", "phone", "+1 555 123 456７"),
         ("plus one 5 5 5 1 2 3 4 5 6 7", "phone", "plus one 5 5 5 1 2 3 4 5 6 7"),
         ("plus four 4 two 0 seven 9 four 6 zero 9 five 8", "phone", "plus four 4 two 0 seven 9 four 6 zero 9 five 8"),
+        ("ask jane.doe at example.com.", "email", "jane.doe at example.com"),
+        ("ask jane42 at mail.example.com", "email", "jane42 at mail.example.com"),
         ("pay 4111​1111 1111 1111 now", "card", "4111​1111 1111 1111"),
         ("host 10 dot 0 dot 0 dot 1.", "ip", "10 dot 0 dot 0 dot 1"),
     ],
@@ -266,6 +268,11 @@ def test_disguised_identifiers(text, kind, found):
     assert [(k, text[a:b]) for k, a, b in pii.disguised_identifiers(text, plain)] == [(kind, found)]
 
 
+@pytest.mark.parametrize("text", ["look at example.com", "since 2024 at example.com", "COVID-19 at example.com", "It ended. Meet at example.com"])
+def test_prose_before_a_host_is_no_address(text):
+    assert pii.disguised_identifiers(text, []) == []
+
+
 def test_identifiers_of_rows(spark):
     rows = [(1, None), (2, ""), (3, "a@b.co and a@b.co"), (4, "é a at b dot co 1.2.3.4"), (4, "é a at b dot co 1.2.3.4")]
     found = pii.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()
