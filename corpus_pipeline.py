@@ -17,8 +17,15 @@ from settlekit.runtime import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language: those without any letters."""
-    found = language_id.identify(docs, language_id.language_samples(docs))
+    """Drop documents without a recognisable language.
+
+    These are texts without letters, and texts that no labelled language helps
+    to write (see ``identify``).  Without labels, all texts with letters stay.
+    """
+    samples = language_id.language_samples(docs)
+    if not samples:
+        return docs.filter(F.col("text").rlike("\\p{L}"))
+    found = language_id.identify(docs, samples, reject=True)
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 

@@ -100,6 +100,8 @@ class Parser:
         self.width = len(alphabet) + 1
         self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
         self.bits = np.log2([max(2, len(t)) for t in texts])
+        # Bits to name one character of a language at random.
+        self.spelling = np.log2([max(2, len(np.unique(t))) for t in texts])
 
     def pieces(self, parts: list[np.ndarray]) -> np.ndarray:
         """Number of pieces of each part in each language: (languages, parts). Parts come longest first."""
@@ -121,7 +123,7 @@ class Parser:
             state[:, :n] = np.where(after == 0, starts, after)
         return found
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: list[str | None], reject: bool = False) -> tuple[list[str], list[float]]:
         whole = [points(t) if t else np.zeros(0, np.uint32) for t in texts]
         parts = [(i, p[at : at + PART]) for i, p in enumerate(whole) if p.any() for at in range(0, len(p), PART)]
         cost = np.zeros((len(self.names), len(texts)))
@@ -137,6 +139,12 @@ class Parser:
                 scores.append(0.0)
                 continue
             best = int(cost[:, i].argmin())
+            # The last piece of each part is cut short by the end of the part, so it doesn't count against a text.
+            ended = cost[best, i] - self.bits[best] * -(-len(p) // PART)
+            if reject and ended >= self.spelling[best] * len(p):
+                names.append(UNKNOWN)
+                scores.append(0.0)
+                continue
             others = np.delete(cost[:, i], best)
             names.append(self.names[best])
             scores.append(float(1 - cost[best, i] / others.min()) if len(others) else 1.0)
@@ -175,13 +183,17 @@ def language_samples(
     return tuple(samples)
 
 
-def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text_col: str = "text", reject: bool = False) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1: how much cheaper the language is than the next best).
 
     Whole texts are read.  A text that is NULL or has no letter is ``und`` with
     score 0; so is every text if there are no samples.  Of equally cheap
     languages the first in code-point order wins, with score 0.  Columns
     already named lang_pred or score are replaced.
+
+    With ``reject``, a text is also ``und`` if the best language's sample is no
+    help in writing it: naming its pieces takes at least as many bits as naming
+    its characters one by one at random.
     """
     kept = docs.select(*[docs[c] for c in docs.columns if c not in ("lang_pred", "score")])
     schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -189,7 +201,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text_col: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = parser(samples)
         for batch in slices(batches, text_col):
-            names, scores = model.predict(batch.column(text_col).to_pylist())
+            names, scores = model.predict(batch.column(text_col).to_pylist(), reject)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=schema.names)
 
     return kept.mapInArrow(run, schema)

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from settlekit.llm import (
     exact_dedup,
     jobs,
@@ -197,6 +199,24 @@ def test_languages_of_held_out_documents(spark, name):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_language_stage(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    clean = docs.filter("lang IS NOT NULL").withColumn("held_out", language_id.held_out())
+    samples = language_id.language_samples(clean.filter("NOT held_out"))
+    kept = language_id.identify(clean.filter("held_out"), samples, reject=True).groupBy((F.col("lang_pred") == "und").alias("und")).count()
+    assert {r.und for r in kept.collect()} == {False}
+    # Made-up text of random letters, which is in no language.
+    rng = random.Random(9)
+    noise = " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(8)) for _ in range(100))
+    odd = [(-1, noise), (-2, "123 !?"), (-3, None), (-4, "Yes")]
+    added = spark.createDataFrame(odd, "doc_id long, text string")
+    labelled = docs.unionByName(added, allowMissingColumns=True)
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, labelled, folder).filter("doc_id < 0").collect()} == {-4}
+    unlabelled = labelled.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, unlabelled, folder).filter("doc_id < 0").collect()} == {-1, -4}
+
+
 def test_suffix_automaton_knows_all_substrings():
     rng = random.Random(2)
     text = [rng.randint(1, 3) for _ in range(60)]
