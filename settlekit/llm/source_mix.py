@@ -80,9 +80,10 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
             .join(F.broadcast(state.select(F.col("source"), "rest")), F.col("s").eqNullSafe(F.col("source")))
             .drop("s")
             .withColumn("upto", F.sum("words").over(running))
-            .filter(F.col("upto") <= F.col("rest"))
+            # The budget runs out in the first bucket that doesn't fit; buckets may be missing between those that do and it.
+            .filter(F.col("upto") > F.col("rest"))
             .groupBy("source")
-            .agg(F.max("bucket").alias("last"), F.max("upto").alias("used"))
+            .agg(F.min("bucket").alias("first"), F.min(F.col("upto") - F.col("words")).alias("used"))
             .withColumnRenamed("source", "s")
         )
         state = materialize(
@@ -90,7 +91,7 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
                 "source",
                 "passes",
                 (F.col("rest") - F.coalesce("used", F.lit(0))).alias("rest"),
-                F.coalesce((F.col("last") + 1) * width, F.col("threshold")).alias("threshold"),
+                F.coalesce(F.col("first") * width, F.col("threshold")).alias("threshold"),
             )
         )
     return state.select("source", "passes", "threshold")

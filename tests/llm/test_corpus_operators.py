@@ -333,6 +333,16 @@ def test_source_mix(spark):
     assert copies == {r.doc_id: r.times for r in result if r.times}
 
 
+def test_source_mix_of_few_documents(spark):
+    # Most hash buckets are empty here, and still each source misses its target by less than one word.
+    rows = [(i, "w", "en", f"s{i % 5}", 0) for i in range(400)]
+    taken, target = Counter(), {}
+    for r in source_mix.mix_sources(spark.createDataFrame(rows, DOCS)).collect():
+        taken[r.doc_id % 5] += r.taken
+        target[r.doc_id % 5] = r.target
+    assert all(0 <= target[s] - taken[s] < 1 for s in target)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var t="</p>";</script></head><body class="page">
 <header><h1>Site</h1></header><div id="cookie-notice">We use cookies</div><nav><a href="/x>y">Menu</a></nav>{open}
 <h2>A  title</h2><p>First <b>bold</b> &amp; <a href='#'>link</a><br>line<p>Second&nbsp;one<ul><li>item</ul>
