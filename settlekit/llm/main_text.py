@@ -5,6 +5,9 @@ below, by weights learned from pages that mark their article themselves; one
 linear scan finds the contiguous region with the highest sum.  Parts of a page
 that are never article text (menus, headers, footers, sidebars, adverts,
 notices, forms, reader comments, scripts and styles) are left out before.
+Where only a form or a class name marks such a part, it may be a wrapper of the
+whole article: an article element in it counts in full, and other text in it
+at a lower score.
 """
 
 from __future__ import annotations
@@ -59,30 +62,56 @@ ENDS_P = frozenset(
 # Score of a tag that no labelled page has outside of menus and the like.
 UNSEEN = -0.25
 MAIN = frozenset({"article", "main"})
+MAIN_START = re.compile(r"(?i)<(?:article|main)[\s>]")
+# Names such as has-sidebar speak of other parts, and post-header is the head of an article.
+ABOUT_OTHERS = frozenset({"has", "with", "no", "without"})
+ARTICLE_WORDS = frozenset({"post", "entry", "article", "story", "content"})
+# What a word in a part marked by its class or a form scores, and how many words such a part must hold to count.
+WRAPPED = 0.1
+MANY = 50
 
 
-def marked_outside(name: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element's tag, class or role says that it isn't article text."""
-    if name in OUTSIDE or name == "header" and not in_main or attributes and HIDDEN.search(attributes):
-        return True
+def has_sign(attributes: str) -> bool:
+    """Whether a class, id or role says that an element isn't article text."""
     for found in HINT.findall(attributes) if "=" in attributes else ():
-        value = re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(found)).lower()
-        if name not in ("html", "body", "main", "article") and not SIGNS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
+        for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(found)).lower().split():
+            words = re.split(r"[^a-z]+", name)
+            signs = SIGNS.intersection(words)
+            if signs and words[0] not in ABOUT_OTHERS and (signs != {"header"} or ARTICLE_WORDS.isdisjoint(words)):
+                return True
     return False
 
 
-def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Tags and texts of a page: (tag or "", text, whether it is outside any article, inside a marked article)."""
-    stack: list[tuple[str, bool, bool]] = []
-    outside = main = False
-    at = 0
+def marked_outside(name: str, attributes: str, in_main: bool) -> int:
+    """2 if an element is never article text, 1 if only a form or its class or role says so, else 0."""
+    if name in OUTSIDE and name != "form" or name == "header" and not in_main or attributes and HIDDEN.search(attributes):
+        return 2
+    return int(name == "form" or name not in ("html", "body", "main", "article") and has_sign(attributes))
+
+
+def tokens(page: str, wrapped: list[tuple[int, int]] | None = None, afresh: bool = False) -> Iterator[tuple[str, str, int, bool]]:
+    """Tags and texts of a page: (tag or "", text, whether it is outside any article, inside a marked article).
+
+    ``wrapped`` gets the places of parts that only a form or a class marks as
+    outside.  With ``afresh``, an article element inside such a part is article text.
+    """
+    stack: list[tuple[str, int, bool]] = []
+    outside, main = 0, False
+    at, began = 0, None
     while True:
+        if began is None and outside == 1:
+            began = at
+        elif began is not None and not outside:
+            if wrapped is not None:
+                wrapped.append((began, at))
+            began = None
         match = TOKEN.search(page, at)
         text = page[at : match.start() if match else len(page)]
         if text:
             yield "", text, outside, main
         if not match:
+            if wrapped is not None and began is not None:
+                wrapped.append((began, len(page)))
             return
         at = match.end()
         if not (name := match["name"]):
@@ -102,7 +131,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 _, outside, main = stack[depth]
                 del stack[depth:]
         before = (name, outside, main)
-        hidden = outside or marked_outside(name, match["attributes"], main)
+        hidden = outside if outside == 2 else max(outside, marked_outside(name, match["attributes"], main))
+        if afresh and hidden == 1 and name in MAIN and not has_sign(match["attributes"]):
+            hidden = 0
         yield name, "", hidden, main
         if name in RAW:
             end = re.compile(rf"(?i)</{re.escape(name)}\s*>").search(page, at)
@@ -132,8 +163,10 @@ def learn_weights(pages: list[str]) -> dict[str, float]:
     }
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """Text of the best region: blocks in page order, white space as one space, an empty line between blocks.
+def best_region(
+    page: str, weights: dict[str, float], wrapped: list[tuple[int, int]] | None = None, afresh: bool = False
+) -> tuple[float, str, bool]:
+    """Score and text of the best region, and whether the page marks an article: blocks in page order, white space as one space, an empty line between blocks.
 
     Words score 1, or -1 outside the marked article on a page that has one.
     Parts that are never article text count for nothing, so that an advert
@@ -148,7 +181,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             items.append((text, float(text.count(" ") + 1), inside))
         current.clear()
 
-    for tag, text, outside, main in tokens(page or ""):
+    for tag, text, outside, main in tokens(page, wrapped, afresh):
         if tag == "br":
             current.append(" ")
         elif tag:
@@ -168,7 +201,24 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         total += -score if text and marked and not main else score
         if total > best:
             best, start, end = total, begin, i + 1
-    return "\n\n".join(text for text, _, _ in items[start:end] if text)
+    return best, "\n\n".join(text for text, _, _ in items[start:end] if text), marked
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """Text of the best region of a page, or of its largest wrapped part if that scores higher at ``WRAPPED`` a word."""
+    rest, share, best, text = page or "", 1.0, 0.0, ""
+    while share * len(rest) > best:
+        wrapped: list[tuple[int, int]] = []
+        score, found, marked = best_region(rest, weights, wrapped)
+        if not marked and any(MAIN_START.search(rest, *span) for span in wrapped):
+            score, found, marked = max((score, found, marked), best_region(rest, weights, afresh=True))
+        if share * score > best and (share == 1 or score >= MANY):
+            best, text = share * score, found
+        if marked or not wrapped:
+            break
+        start, end = max(wrapped, key=lambda span: span[1] - span[0])
+        rest, share = rest[start:end], share * WRAPPED
+    return text
 
 
 def page_weights(pages: DataFrame, html_col: str = "html", id_col: str = "page_id") -> dict[str, float]:

@@ -360,6 +360,21 @@ def test_main_text(spark):
     assert found == {1: expected, 2: expected, 3: "", 4: "", 5: "", 6: "<p", 7: "a b"}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="has-sidebar">{}<div class="sidebar">Side</div></div>',
+        '<form id="page"><nav>Menu</nav>{}</form>',
+        '<form><nav>Menu</nav><article>{}</article></form>',
+        '<p>Skip</p><div class="widget">{}</div>',
+    ],
+)
+def test_main_text_in_a_wrapper(page):
+    body = " ".join(["word"] * 80)
+    article = f'<div class="post-header"><h1>Headline</h1></div><p>{body}</p>'
+    assert main_text.main_text(page.format(article), {}) == f"Headline\n\n{body}"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     results = [
