@@ -13,8 +13,10 @@ from settlekit.llm import (
     line_dedup,
     main_text,
     near_dedup,
+    phrases,
     piece_encoding,
     pii,
+    ranked_search,
     repeated_passages,
     source_mix,
     topk_search,
@@ -96,3 +98,13 @@ def piece_ids_job(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
+
+
+def phrases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return phrases.phrases(table(spark, folder, "documents"))
+
+
+def ranked_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the text of every benchmark item best."""
+    return ranked_search.ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
