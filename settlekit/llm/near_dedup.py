@@ -13,7 +13,8 @@ larger byte, and are equal about as often as the sets overlap.
   sizes, estimates the similarity; clearly different pairs go.
 * The rest is verified on the full sets, and links form components.
 * Then all bucket mates that are still in different components meet, block by
-  block inside tasks, and likely pairs are verified in the same way.
+  block inside tasks.  Likely pairs are verified there too, and only links that
+  join components leave the task.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ STEP = 1.1
 OFFSET = 24
 LEADERS = 4
 # Members of a large bucket are compared in blocks of about this many, and so many pairs at a time.
+# Blocks of long documents are smaller, with about this many shingles.
 BLOCK = 1024
+SHINGLES = 1 << 20
 PAIRS = 1 << 16
 # More than five standard errors of the estimate at a similarity of 0.8.
 MARGIN = 0.15
@@ -156,29 +159,85 @@ def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def separate_pairs(sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Likely pairs (a, b) among all bucket mates that ``roots`` leaves in different components.
+def meetings(table: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows (i, j) of a unit that are in different components and likely to have the similarity."""
+    names, families = (table.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("id", "root"))
+    size, common, outside = (table.column(c).to_numpy() for c in ("size", "common", "outside"))
+    values = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    band = table.column("band")[0].as_py()
+    # A band's registers as one number.
+    runs = np.zeros((len(values), BANDS, 8), np.uint8)
+    runs[:, :, :BAND] = values.reshape(-1, BANDS, BAND)
+    runs = runs.view(np.uint64)[:, :, 0]
+    left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+    step = max(1, PAIRS // max(1, len(right)))
+    for at in range(0, len(left), step):
+        some = left[at : at + step, None]
+        # Two members outside the common component meet twice; the larger id reports them.
+        meet = (families[some] != families[right]) & (common[right] | (names[some] > names[right]))
+        meet &= np.minimum(size[some], size[right]) >= np.maximum(size[some], size[right]) * similarity
+        i, j = np.nonzero(meet)
+        i, j = some[i, 0], right[j]
+        first = (runs[i] == runs[j]).argmax(1) == band
+        i, j = i[first], j[first]
+        if len(i):
+            likely = estimated_similarity(values[i], values[j], size[i].astype(float), size[j].astype(float)) >= similarity - MARGIN
+            yield i[likely], j[likely]
+
+
+def joining_links(table: pa.Table, similarity: float) -> Iterator[tuple[int, int]]:
+    """Rows (i, j) of a unit whose full sets have the similarity and whose components no earlier link joined."""
+    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+    _, family = np.unique(table.column("root").combine_chunks().to_numpy(zero_copy_only=False), return_inverse=True)
+    percent = round(100 * similarity)
+    for left, right in meetings(table, similarity):
+        # Pairs come in order of their left row.
+        for i, mates in zip(np.unique(left), np.split(right, np.flatnonzero(np.diff(left)) + 1)):
+            mates = mates[family[mates] != family[i]]
+            if not len(mates):
+                continue
+            sizes = np.array([len(sets[j]) for j in mates])
+            theirs = np.concatenate([sets[j] for j in mates])
+            at = np.minimum(np.searchsorted(sets[i], theirs), len(sets[i]) - 1)
+            shared = np.add.reduceat(sets[i][at] == theirs, np.cumsum(sizes) - sizes, dtype=np.int64)
+            for j in mates[100 * shared >= percent * (len(sets[i]) + sizes - shared)]:
+                if family[j] != family[i]:
+                    family[family == family[j]] = family[i]
+                    yield i, j
+
+
+def separate_links(sets: DataFrame, roots: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
+    """Links (a, b) that join components of ``roots``, from comparing all bucket mates in different ones.
 
     One side of such a pair is outside the bucket's most common component.  So
     blocks of those outside meet blocks of all members, and a large component
     with few others in its buckets costs no more than its size.  A pair that
-    shares several buckets is reported by the first one.
+    shares several buckets is looked at in the first one.
+
+    Registers tell which members have a likely partner at all.  Only those get
+    their full sets, and are compared in the same blocks again.  A block returns
+    no more links than join its components, however many of its pairs are alike.
     """
     placed = materialize(
         sets.join(roots, F.col("id") == F.col("member"), "left").select("id", "size", "registers", F.coalesce("root", "id").alias("root"))
     )
-    rows = bucket_rows(placed, "id", "root")
-    blocks = lambda count: F.ceil(count / BLOCK).cast("int")
+    rows = bucket_rows(placed, "id", "root", "size")
+    blocks = lambda count, size: F.ceil(F.greatest(count / BLOCK, size / SHINGLES)).cast("int")
     # In smaller buckets everybody has met everybody as a leader.
     mixed_buckets = (
         rows.groupBy("bucket", "root")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.sum("size").alias("size"))
         .groupBy("bucket")
-        .agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("root", F.struct("n", "root")).alias("common"))
-        .filter((F.col("all") > LEADERS + 1) & (F.col("most") < F.col("all")))
-        .select("bucket", "common", blocks(F.col("all")).alias("all"), blocks(F.col("all") - F.col("most")).alias("others"))
+        .agg(F.sum("n").alias("all"), F.sum("size").alias("size"), F.max(F.struct("n", "root", "size")).alias("most"))
+        .filter((F.col("all") > LEADERS + 1) & (F.col("most.n") < F.col("all")))
+        .select(
+            "bucket",
+            F.col("most.root").alias("common"),
+            blocks(F.col("all"), F.col("size")).alias("all"),
+            blocks(F.col("all") - F.col("most.n"), F.col("size") - F.col("most.size")).alias("others"),
+        )
     )
-    members = materialize(rows.join(mixed_buckets, "bucket"))
+    members = materialize(rows.drop("size").join(mixed_buckets, "bucket"))
     block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     unit = F.xxhash64("bucket", "other", "any").alias("unit")
@@ -188,37 +247,42 @@ def separate_pairs(sets: DataFrame, roots: DataFrame, similarity: float) -> Data
     sides = outside.select(unit, "id", "band", common, F.lit(True).alias("outside")).unionByName(
         anybody.select(unit, "id", "band", common, F.lit(False).alias("outside"))
     )
+    columns = sides.columns
+    by_unit = lambda rows: rows.join(placed, "id").repartition("unit").sortWithinPartitions("unit")
+
+    def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in units(batches):
+            found = [np.unique(np.concatenate(pair)) for pair in meetings(table, similarity)]
+            if found:
+                yield from table.select(columns).take(pa.array(np.unique(np.concatenate(found)))).to_batches()
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in units(batches):
+            if pairs := list(joining_links(table, similarity)):
+                ids = table.column("id").combine_chunks()
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(side)) for side in zip(*pairs)], names=["a", "b"])
+
+    likely = materialize(by_unit(sides).select(*columns, "size", "registers", "root").mapInArrow(partnered, sides.schema))
+    shingles = full_sets(wanted_texts(texts, likely.select("id").distinct()), shingle_words)
     id_type = sets.schema["id"].dataType
-    schema = T.StructType().add("a", id_type).add("b", id_type)
+    return by_unit(likely.join(shingles, "id")).mapInArrow(links, T.StructType().add("a", id_type).add("b", id_type))
+
+
+def wanted_texts(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """(id, text) of the given distinct ids, one row for each."""
+    return materialize(maybe_in(texts, "id", ids).join(ids, "id").groupBy("id").agg(F.min("text").alias("text")))
+
+
+def full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(id, shingles) with the sorted 64-bit hashes of a text's shingles."""
+    schema = texts.select("id").schema.add("shingles", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in units(batches):
-            ids, roots = (table.column(c).combine_chunks() for c in ("id", "root"))
-            names, families = (c.to_numpy(zero_copy_only=False) for c in (ids, roots))
-            size, common, outside = (table.column(c).to_numpy() for c in ("size", "common", "outside"))
-            values = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)
-            band = table.column("band")[0].as_py()
-            # A band's registers as one number.
-            runs = np.zeros((len(values), BANDS, 8), np.uint8)
-            runs[:, :, :BAND] = values.reshape(-1, BANDS, BAND)
-            runs = runs.view(np.uint64)[:, :, 0]
-            left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
-            step = max(1, PAIRS // max(1, len(right)))
-            for at in range(0, len(left), step):
-                some = left[at : at + step, None]
-                # Two members outside the common component meet twice; the larger id reports them.
-                meet = (families[some] != families[right]) & (common[right] | (names[some] > names[right]))
-                meet &= np.minimum(size[some], size[right]) >= np.maximum(size[some], size[right]) * similarity
-                i, j = np.nonzero(meet)
-                i, j = some[i, 0], right[j]
-                first = (runs[i] == runs[j]).argmax(1) == band
-                i, j = i[first], j[first]
-                if len(i):
-                    likely = estimated_similarity(values[i], values[j], size[i].astype(float), size[j].astype(float)) >= similarity - MARGIN
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(i[likely])), ids.take(pa.array(j[likely]))], names=["a", "b"])
-
-    found = sides.join(placed, "id").repartition("unit").sortWithinPartitions("unit").mapInArrow(run, schema)
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        for batch in slices(batches, "text"):
+            sets = [np.unique(shingle_hashes(word_hashes(t, lower=True), shingle_words)).tobytes() for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=schema.names)
+
+    return texts.mapInArrow(run, schema)
 
 
 def verified_links(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
@@ -242,8 +306,7 @@ def links_of(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_word
     """The verified ones of ``pairs``, whose texts are looked up in ``texts``."""
     # Only texts that are in a pair are read again; one row for each id.
     needed = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = materialize(maybe_in(texts, "id", needed).join(needed, "id").groupBy("id").agg(F.min("text").alias("text")))
-    return verified_links(pairs, wanted, similarity, shingle_words)
+    return verified_links(pairs, wanted_texts(texts, needed), similarity, shingle_words)
 
 
 def near_duplicates(
@@ -266,10 +329,10 @@ def near_duplicates(
     )
     pairs = materialize(likely_pairs(candidate_pairs(sets, similarity), sets, similarity))
     roots = components(links_of(pairs, texts, similarity, shingle_words))
-    missed = materialize(separate_pairs(sets, roots, similarity).join(pairs, ["a", "b"], "left_anti"))
+    missed = materialize(separate_links(sets, roots, texts, similarity, shingle_words))
     if not missed.isEmpty():
         stars = roots.select(F.col("member").alias("a"), F.col("root").alias("b"))
-        roots = components(stars.unionByName(links_of(missed, texts, similarity, shingle_words)))
+        roots = components(stars.unionByName(missed))
     groups = sets.join(roots, F.col("id") == F.col("member"), "left").select(*same, F.coalesce("root", "id").alias("component_id"))
     return sketched.join(groups, same, "left").select(
         F.col("id").alias(id_col),

@@ -95,7 +95,9 @@ def test_near_duplicates(docs, texts, size):
     assert {r.doc_id: tuple(r)[1:] for r in rows} == brute_groups(texts, size)
 
 
-def test_near_duplicates_in_a_large_family(spark):
+@pytest.mark.parametrize("block", [50, 1024])
+def test_near_duplicates_in_a_large_family(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
     # Made-up texts from one template: any two are 0.78 alike, and each is 0.82 alike with one other.
     template = [f"t{i}" for i in range(350)]
     texts = [" ".join([*template, *(f"p{i // 2}.{k}" for k in range(10)), *(f"o{i}.{k}" for k in range(40))]) for i in range(240)]
