@@ -43,7 +43,7 @@ OFFSET = 24
 LEADERS = 4
 # Members of a large bucket are compared in blocks of about this many, and so many pairs at a time.
 # Blocks of long documents are smaller, with about this many shingles.
-BLOCK = 1024
+BLOCK = 2048
 SHINGLES = 1 << 20
 PAIRS = 1 << 16
 # More than five standard errors of the estimate at a similarity of 0.8.
@@ -162,14 +162,14 @@ def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def meetings(table: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows (i, j) of a unit that are in different components and likely to have the similarity."""
     names, families = (table.column(c).combine_chunks().to_numpy(zero_copy_only=False) for c in ("id", "root"))
-    size, common, outside = (table.column(c).to_numpy() for c in ("size", "common", "outside"))
+    size, common, outside, inside = (table.column(c).to_numpy() for c in ("size", "common", "outside", "inside"))
     values = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint8).reshape(-1, REGISTERS)
     band = table.column("band")[0].as_py()
     # A band's registers as one number.
     runs = np.zeros((len(values), BANDS, 8), np.uint8)
     runs[:, :, :BAND] = values.reshape(-1, BANDS, BAND)
     runs = runs.view(np.uint64)[:, :, 0]
-    left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+    left, right = np.flatnonzero(outside), np.flatnonzero(inside)
     step = max(1, PAIRS // max(1, len(right)))
     for at in range(0, len(left), step):
         some = left[at : at + step, None]
@@ -238,16 +238,17 @@ def separate_links(sets: DataFrame, roots: DataFrame, texts: DataFrame, similari
         )
     )
     members = materialize(rows.drop("size").join(mixed_buckets, "bucket"))
-    block = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    # A unit is a block of those outside and a block of all members.  Who is in both blocks of it has one row there.
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    unit = F.xxhash64("bucket", "other", "any").alias("unit")
     common = (F.col("root") == F.col("common")).alias("common")
-    outside = members.filter("root <> common").select("*", block("others").alias("other"), every("all").alias("any"))
-    anybody = members.select("*", block("all").alias("any"), every("others").alias("other"))
-    sides = outside.select(unit, "id", "band", common, F.lit(True).alias("outside")).unionByName(
-        anybody.select(unit, "id", "band", common, F.lit(False).alias("outside"))
+    unit = F.xxhash64("bucket", "other", "any").alias("unit")
+    columns = ["unit", "id", "band", "common", "outside", "inside"]
+    outside = members.filter("root <> common").select("*", own("others").alias("other"), every("all").alias("any"))
+    inside = members.select("*", own("all").alias("any"), every("others").alias("other")).filter((F.col("root") == F.col("common")) | (F.col("other") != own("others")))
+    sides = outside.select(unit, "id", "band", common, F.lit(True).alias("outside"), (F.col("any") == own("all")).alias("inside")).unionByName(
+        inside.select(unit, "id", "band", common, F.lit(False).alias("outside"), F.lit(True).alias("inside"))
     )
-    columns = sides.columns
     by_unit = lambda rows: rows.join(placed, "id").repartition("unit").sortWithinPartitions("unit")
 
     def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
