@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from settlekit.llm.batch_words import batch_words
 from settlekit.llm.batches import slices
-from settlekit.llm.word_hashes import mixed, run_hashes
+from settlekit.llm.word_hashes import mixed
 from settlekit.runtime import materialize
 
 UNKNOWN = "und"
@@ -39,8 +39,9 @@ SCALE = 1_000_000
 # A bitmap has 2**26 bits (8 MB), however many phrases it stands for.
 BITS = 26
 PART = 1 << 15
-# Words whose phrases are added up inside a task before they are sent on.
-CHUNK = 6_000_000
+# A task works on texts of about this many bytes at once, and adds up so many phrases before it sends them on.
+TEXT_BYTES = 1_000_000
+CHUNK = 2_000_000
 # The first frontier reaches down to the score of so many pairs for each phrase wanted, the next to as many times more.
 REACH = 4
 
@@ -57,7 +58,7 @@ def names(count: int, first: int = 1) -> list[str]:
 
 def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """(batch, words, ids, pieces) of slices of (lang, text) rows; a word has another id in every language."""
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", TEXT_BYTES):
         words = batch_words(batch.column("text"), _IN_WORD)
         langs = batch.column("lang").dictionary_encode()
         seeds = [int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little") for v in langs.dictionary.to_pylist()]
@@ -122,8 +123,8 @@ def phrase_counts(texts: DataFrame, length: int, known: np.ndarray, openings: np
 
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         rows = np.concatenate(held)
-        starts = np.arange(len(rows)) * length
-        _, first, counts = np.unique(run_hashes(rows.ravel(), starts, starts + length), return_index=True, return_counts=True)
+        hashes = reduce(lambda h, i: mixed(h) ^ rows[:, i], range(1, length), rows[:, 0])
+        _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
         return pa.RecordBatch.from_arrays([*(pa.array(c) for c in rows[first].view(np.int64).T.copy()), pa.array(counts)], names=schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +140,7 @@ def phrase_counts(texts: DataFrame, length: int, known: np.ndarray, openings: np
             at = np.flatnonzero(wanted)
             held.append(np.stack([ids[at + i] for i in range(length)], axis=1))
             size += len(at)
-            if size * length > CHUNK:
+            if size > CHUNK:
                 yield counted(held)
                 held, size = [], 0
         if size:
