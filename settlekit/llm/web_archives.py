@@ -28,6 +28,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 # Fields of a record's header line by version; an address may itself hold blanks.
 ARC_FIELDS = {1: 5, 2: 10}
+# Archives are compressed fast rather than small.
+COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # Rows that a task holds before it passes them on, in bytes of payload.
 HELD = 8_000_000
 
@@ -170,7 +172,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         F.lit("\r\n"),
     )
     written = records.select(F.concat(header.cast("binary"), block).cast("string").alias("value"))
-    written.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    written.write.options(lineSep="\r\n\r\n", **COMPRESSION).text(path)
 
 
 def convert_archives(spark: SparkSession, arc_path: str, warc_path: str, latest: Column | None = None, least_bytes: int = 1000) -> None:
