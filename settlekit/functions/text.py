@@ -36,12 +36,14 @@ def blank(value: Column | str) -> Column:
 def whole_number(text: Column | str) -> Column:
     """Text read as a whole number: spaces around are ignored, '12.0' gives 12.
 
-    Text that is not a number, or a number with a fraction, gives NULL.
+    Text that is not a number, or a number with a fraction, gives NULL;
+    '1.5e1' gives 15.
     """
     trimmed = F.trim(_col(text))
     number = trimmed.try_cast("decimal(38,6)")
-    # The cast rounds, so a fraction beyond its places is looked for in the text.
-    fraction = trimmed.rlike("^[^eE]*[.][0-9]*[1-9]")
+    # The cast rounds, so a fraction beyond its places is looked for in the text, or in the double if there is an exponent.
+    double = trimmed.try_cast("double")
+    fraction = F.when(trimmed.rlike("[eE]"), double != F.floor(double)).otherwise(trimmed.rlike("[.][0-9]*[1-9]"))
     return F.when(~fraction & (number == F.floor(number)), number.try_cast("long"))
 
 

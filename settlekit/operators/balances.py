@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from settlekit import codes
 from settlekit.functions.money import signed_amount
+from settlekit.functions.timefmt import whole_days
 from settlekit.operators.legs import known_accounts
 from settlekit.schemas import LEDGER
 
@@ -14,6 +15,7 @@ W = "decimal(28,2)"
 LEDGER_COLUMNS = [f.name for f in LEDGER.fields]
 # Leg types that hold funds back and that give them free again, by kind of hold.
 HOLDS = {"RESERVE": ("RESERVE_FUND", "RELEASE_RESERVE_FUND"), "FREEZE": ("FREEZE_FUND", "UNFREEZE_FUND")}
+HOLD_KEY = ["account_id", "document_id", "hold_kind"]
 MOVEMENTS = {
     "sales": codes.DOC_ORDER,
     "refunds": codes.DOC_REVERSION,
@@ -31,21 +33,26 @@ def _total(condition: F.Column, value: F.Column) -> F.Column:
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0)).cast(W)
 
 
+def hold_legs(ledger: DataFrame) -> DataFrame:
+    """Legs that hold funds back or free them (``holds`` tells which) with their kind of hold; identical legs count once."""
+    kind = F.when(F.col("leg_type").isin(*HOLDS["RESERVE"]), "RESERVE").otherwise("FREEZE")
+    types = [code for pair in HOLDS.values() for code in pair]
+    legs = ledger.where(F.col("leg_type").isin(types)).dropDuplicates(LEDGER_COLUMNS)
+    holds = F.col("leg_type").isin([pair[0] for pair in HOLDS.values()])
+    return legs.select("account_id", "document_id", kind.alias("hold_kind"), holds.alias("holds"), "amount", "created_at")
+
+
 def open_holds(ledger: DataFrame, accounts: DataFrame, end: str) -> DataFrame:
     """Reserved and frozen funds of each document that aren't settled at ``end``, with their age.
 
     Identical legs count once.  ``outstanding`` is negative when more was
     released than held.
     """
-    holding, releasing = ([pair[i] for pair in HOLDS.values()] for i in (0, 1))
     until = F.lit(end).cast("timestamp_ntz")
-    legs = ledger.where((F.col("created_at") <= until) & F.col("leg_type").isin(holding + releasing)).dropDuplicates(LEDGER_COLUMNS)
-    kind = F.when(F.col("leg_type").isin(*HOLDS["RESERVE"]), "RESERVE").otherwise("FREEZE")
-    held = F.col("leg_type").isin(holding)
-    totals = legs.groupBy("account_id", "document_id", kind.alias("hold_kind")).agg(
-        _total(held, F.col("amount")).alias("held"),
-        _total(~held, F.col("amount")).alias("released"),
-        F.min(F.when(held, F.col("created_at"))).alias("held_since"),
+    totals = hold_legs(ledger.where(F.col("created_at") <= until)).groupBy(*HOLD_KEY).agg(
+        _total(F.col("holds"), F.col("amount")).alias("held"),
+        _total(~F.col("holds"), F.col("amount")).alias("released"),
+        F.min(F.when(F.col("holds"), F.col("created_at"))).alias("held_since"),
     )
     return (
         totals.withColumn("outstanding", (F.col("held") - F.col("released")).cast(W))
@@ -60,7 +67,7 @@ def open_holds(ledger: DataFrame, accounts: DataFrame, end: str) -> DataFrame:
             "released",
             "outstanding",
             "held_since",
-            F.timestamp_diff("DAY", "held_since", until).cast("long").alias("age_days"),
+            whole_days("held_since", until).alias("age_days"),
         )
     )
 

@@ -125,6 +125,17 @@ _BLANK_COLUMNS = [
 ]
 
 
+# Only these operations come with an order, whose text and reference may be missing; an adjustment may lack its text.
+# Anywhere else the columns are blank by design, like the net of holds.
+_ORDER_LABELS = [codes.LABEL_SALE, codes.LABEL_REFUND, "PARTIAL_REFUND", "CHARGEBACK"]
+_HOLD_LABELS = [codes.LABEL_FREEZE, codes.LABEL_UNFREEZE, codes.LABEL_RELEASE]
+
+
+def _blank_unless(labels: list[str], value: Column) -> Column:
+    """``value``, with NULL as '' on lines of other operations than ``labels``."""
+    return F.when(F.col("operation_type").isin(labels), value).otherwise(F.coalesce(value, F.lit("")))
+
+
 def _blank_money(c: str) -> Column:
     return F.coalesce(money_text(c), F.lit(""))
 
@@ -137,8 +148,8 @@ def report_values() -> dict[str, Column]:
         "account_id": F.col("account_id"),
         "merchant_account": F.col("merchant_account"),
         "operation_type": F.col("operation_type"),
-        "description": F.col("description"),
-        "reference": masked_reference("reference"),
+        "description": _blank_unless([*_ORDER_LABELS, codes.LABEL_ADJUSTMENT], F.col("description")),
+        "reference": masked_reference(_blank_unless(_ORDER_LABELS, F.col("reference"))),
         "transaction_id": F.col("transaction_id"),
         "order_id": F.coalesce(F.col("order_id").cast("string"), F.lit("")),
         "currency_payment_request": F.coalesce("requested_currency", F.lit("")),
@@ -157,7 +168,7 @@ def report_values() -> dict[str, Column]:
         "interest": _blank_money("interest"),
         "interest_tax": _blank_money("interest_tax"),
         "chargeback_fee": _blank_money("chargeback_fee"),
-        "net_amount": money_text("net_amount"),
+        "net_amount": F.when(F.col("operation_type").isin(_HOLD_LABELS), _blank_money("net_amount")).otherwise(money_text("net_amount")),
         "account_balance": money_text("account_balance"),
         "available_balance": money_text("available_balance"),
         "sales_date": timestamp_text("sales_date"),

@@ -25,7 +25,7 @@ from settlekit import schemas
 from settlekit.operators.legs import known_accounts
 from settlekit.operators.lines import StatementInputs
 from settlekit.operators.statement import account_statement
-from settlekit.runtime import materialize
+from settlekit.runtime import materialize, passing
 
 ACCOUNT_BUCKETS = 64
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
@@ -76,21 +76,18 @@ def _month_end(period: str) -> str:
     return f"{d.replace(day=monthrange(d.year, d.month)[1])} 23:59:59.999999"
 
 
-def statement_period_refresh(tables, store: str) -> DataFrame:
-    """Refresh stored monthly statements whose account-months changed; return the store's line counts."""
+def _refresh(tables, statements_dir: str, prints_dir: str) -> None:
+    """Recompute the months and account buckets whose fingerprints differ from the stored ones."""
     spark = tables.ledger.sparkSession
-    statements_dir = os.path.join(store, "statements")
-    prints_dir = os.path.join(store, "fingerprints")
     current = materialize(month_fingerprints(tables.ledger, tables.accounts))
     stored = _read_or_none(spark, prints_dir)
     if stored is None:
         changed = current
     else:
-        changed = current.join(
-            stored.select("account_id", "period", "legs", "fingerprint"),
-            ["account_id", "period", "legs", "fingerprint"],
-            "left_anti",
-        )
+        stored = stored.where(F.col("account_id").isNotNull()).withColumn("period", F.col("period").cast("string"))
+        # Both ways: an account-month that has lost all its legs is only in the stored fingerprints.
+        key = ["account_id", "period", "legs", "fingerprint"]
+        changed = current.join(stored, key, "left_anti").unionByName(stored.select(*current.columns).join(current, key, "left_anti"))
     units = materialize(changed.select("period", "account_bucket").distinct())
     periods = sorted(r[0] for r in units.select("period").distinct().collect())
     for period in periods:
@@ -116,11 +113,20 @@ def statement_period_refresh(tables, store: str) -> DataFrame:
         # Fingerprints of a month are recorded only after its statements are written.
         (
             current.join(units.where(F.col("period") == period), ["period", "account_bucket"], "left_semi")
+            .unionByName(marks, allowMissingColumns=True)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("period", "account_bucket")
             .parquet(prints_dir)
         )
+
+
+def statement_period_refresh(tables, store: str) -> DataFrame:
+    """Refresh stored monthly statements whose account-months changed; return the store's line counts."""
+    spark = tables.ledger.sparkSession
+    statements_dir = os.path.join(store, "statements")
+    with passing(spark):
+        _refresh(tables, statements_dir, os.path.join(store, "fingerprints"))
     result = _read_or_none(spark, statements_dir)
     if result is None:
         return spark.createDataFrame([], "period string, ledger_account_id bigint, lines bigint")

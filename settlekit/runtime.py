@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
-# Folders that materialize wrote in this process and nobody deleted yet.
+# Folders that materialize wrote in this process and nobody deleted yet; a passing() block of a thread has its own list.
 _written: list[str] = []
+_scope = threading.local()
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
@@ -66,7 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
     twice unless cached).  The table stays until :func:`remove_intermediates`.
     """
     path = work_dir(df.sparkSession, "materialized")
-    _written.append(path)
+    getattr(_scope, "written", _written).append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -77,7 +81,30 @@ def remove_intermediates(spark: SparkSession) -> None:
     Call it once the results built on them are written: DataFrames that still
     read such a table can't be computed any more.
     """
+    _delete(spark, _written)
+
+
+def _delete(spark: SparkSession, written: list[str]) -> None:
     settings = spark.sparkContext._jsc.hadoopConfiguration()
-    while _written:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
+    while written:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(written.pop())
         folder.getFileSystem(settings).delete(folder, True)
+
+
+@contextmanager
+def passing(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes inside the block when it ends.
+
+    For work that stores its result elsewhere and runs again and again, such as
+    the micro-batches of a stream.
+    """
+    outer = getattr(_scope, "written", None)
+    _scope.written = []
+    try:
+        yield
+    finally:
+        _delete(spark, _scope.written)
+        if outer is None:
+            del _scope.written
+        else:
+            _scope.written = outer

@@ -14,13 +14,18 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from settlekit import schemas
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that takes the database's times as they are, without a zone, like the lake's."""
+    return spark.read.option("preferTimestampNTZ", "true")
+
+
 def account_bounds(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> tuple[int, int]:
     """Smallest and largest account id, computed by the database (one pushed-down query)."""
     query = f"(SELECT MIN(account_id) AS lo, MAX(account_id) AS hi FROM {table}) bounds"
@@ -45,7 +50,7 @@ def read_ledger_ranges(
     """
     properties = dict(properties or {})
     lower, upper = bounds or account_bounds(spark, url, table, properties)
-    df = spark.read.jdbc(
+    df = _reader(spark).jdbc(
         url,
         table,
         column="account_id",
@@ -89,7 +94,7 @@ def read_ledger_slices(
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """The ledger table read by one parallel query per predicate (see :func:`time_slice_predicates`)."""
-    df = spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties or {}))
+    df = _reader(spark).jdbc(url, table, predicates=predicates, properties=dict(properties or {}))
     return df.select(*LEDGER_COLUMNS)
 
 

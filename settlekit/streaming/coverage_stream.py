@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.money import signed_amount
 from settlekit.operators.payouts import PAYOUT_COVERAGE_CHECK_SQL, payout_coverage
+from settlekit.runtime import passing
 from settlekit.schemas import LEDGER
 from settlekit.streaming.ledger_stream import file_glob
 
@@ -73,17 +74,16 @@ def start_coverage_stream(
         stored = spark.read.parquet(legs_dir).where(
             F.col("account_bucket").isin(touched) & (F.col("batch_id") <= batch_id)
         )
-        coverage = payout_coverage(stored, payout_orders).withColumn(
-            "account_bucket", account_bucket(F.col("account_id"))
-        )
         # A row without an account stands for every touched bucket, so that one that lost all its payouts is replaced too.
         marks = spark.createDataFrame([(b,) for b in touched], "account_bucket int")
-        (
-            coverage.unionByName(marks, allowMissingColumns=True).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("account_bucket")
-            .parquet(results_dir)
-        )
+        with passing(spark):
+            coverage = payout_coverage(stored, payout_orders).withColumn("account_bucket", account_bucket(F.col("account_id")))
+            (
+                coverage.unionByName(marks, allowMissingColumns=True).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("account_bucket")
+                .parquet(results_dir)
+            )
 
     writer = legs.writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", os.path.join(out_dir, "checkpoint")

@@ -38,11 +38,11 @@ def test_reference_digits_first_run_or_null(spark):
 
 
 def test_number_parsing_of_sheet_text(spark):
-    texts = ["12", " 12.0 ", "12.5", "null", "", "abc", "a@example.com", None, "#N/A"]
+    texts = ["12", " 12.0 ", "12.5", "null", "", "abc", "a@example.com", None, "#N/A", "1e-7", "1.5e1"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select(whole_number("t"), account_number("t"), decimal_number("t", 6)).collect()
-    assert [r[0] for r in got] == [12, 12, None, None, None, None, None, None, None]
-    assert [r[1] for r in got] == [12, 12, None, 0, 0, None, None, 0, None]
+    assert [r[0] for r in got] == [12, 12, None, None, None, None, None, None, None, None, 15]
+    assert [r[1] for r in got] == [12, 12, None, 0, 0, None, None, 0, None, None, 15]
     assert [r[2] for r in got][:3] == [Decimal("12.000000"), Decimal("12.000000"), Decimal("12.500000")]
 
 

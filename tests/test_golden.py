@@ -72,7 +72,9 @@ def test_golden_report_text(spark):
     assert sale.currency_payment_request == "USD"
     assert sale.sales_date == "2018-06-02 09:00:00.000"
     assert st[0].account_balance == " " * 16 + ".00"
-    assert st[7].net_amount is None and st[7].operation_type == "FREEZE"
+    # Columns that an operation doesn't have are blank text.
+    assert st[7].net_amount == "" and st[7].operation_type == "FREEZE"
+    assert (st[0].description, st[0].reference, st[0].operation_type) == ("", "X" * 11, "MONEY_TRANSFER")
 
 
 def test_golden_settlement_batches(spark):

@@ -108,6 +108,21 @@ def test_refresh_recomputes_only_changed_months(spark, scratch_dir):
     assert os.path.isdir(prints)
 
 
+def test_refresh_follows_a_leg_that_moves_to_another_month(spark, scratch_dir):
+    legs = [(30, 5, "ADJ9", "DISCRETIONARY", "DISCRETIONARY", None, "NC", "1.00", "229.70", "0", "0")]
+    tables = GoldenTables(spark, legs)
+    tables.adjustments = spark.createDataFrame([("ADJ9", 1, None)], "adjustment_id string, account_id bigint, description string")
+    june = tables.ledger
+    found = lambda: [(r.period, r.lines) for r in statement_period_refresh(tables, scratch_dir).collect()]
+    assert found() == [("2018-06-01", 1)]
+    tables.ledger = june.withColumn("created_at", F.col("created_at") + F.expr("INTERVAL 60 DAYS"))
+    assert found() == found() == [("2018-08-01", 1)]
+    left = os.path.join(spark.conf.get("spark.checkpoint.dir"), "materialized-*")
+    before = glob.glob(left)
+    tables.ledger = june
+    assert found() == [("2018-06-01", 1)] and glob.glob(left) == before
+
+
 def _split_ledger(spark, folder, target, parts=4):
     ledger = spark.read.schema(schemas.LEDGER).parquet(os.path.join(folder, "ledger.parquet"))
     ledger.repartition(parts).write.parquet(os.path.join(target, "split"))
@@ -228,7 +243,7 @@ def test_coverage_stream_without_payouts(spark, scratch_dir):
 
 def test_times_and_numbers_do_not_depend_on_session_or_rounding(spark):
     from settlekit.functions.text import whole_number
-    from settlekit.functions.timefmt import date_key, timestamp_text
+    from settlekit.functions.timefmt import date_key, timestamp_text, whole_days
     from settlekit.operators.ordered import time_bucket
 
     frame = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:15.123456' AS t")
@@ -236,8 +251,10 @@ def test_times_and_numbers_do_not_depend_on_session_or_rounding(spark):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         row = frame.select(timestamp_text("t"), date_key("t"), time_bucket("t").cast("string")).first()
+        days = frame.select(whole_days("t", F.expr("TIMESTAMP_NTZ '2024-03-11 02:45:00'"))).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(row) == ("2024-03-10 02:30:15.123", "20240310", "2024-03-10 02:30:00")
+    assert days == 1
     texts = spark.createDataFrame([("12.0000001",), ("12.0",), (" 7 ",), ("x",)], "t string")
     assert [r[0] for r in texts.select(whole_number("t")).collect()] == [None, 12, 7, None]
