@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from settlekit.operators import balances
 from settlekit.operators import batches as B
-from settlekit.operators import checks, fx, groups, lines, payouts, sales, statement, summaries
+from settlekit.operators import checks, fx, groups, holds, lines, payouts, reviews, sales, statement, summaries
 from settlekit.operators.legs import signed_legs
 from settlekit.operators.lines import StatementInputs
 from settlekit.operators.routing import operation_routing as route_groups
-from settlekit.plans import reports
+from settlekit.plans import corrections, reports
 from settlekit.plans.export import batch_export as export_batches
 from settlekit.plans.ingest import ledger_ingest as ingest_ledger
 from settlekit.plans.refresh import statement_period_refresh as refresh_statements
@@ -447,3 +447,55 @@ def sale_refund_balance_job(spark: SparkSession, folder: str) -> DataFrame:
 def posting_completeness_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that never reached the ledger, or only on another account."""
     return balances.missing_postings(Tables(spark, folder))
+
+
+def hold_release_matching_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which hold every released amount frees, and how long the money was held."""
+    t = Tables(spark, folder)
+    return holds.hold_releases(t.ledger, t.accounts)
+
+
+def refund_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What came back of each month's sales within 7, 30 and 60 days, by payment method."""
+    t = Tables(spark, folder)
+    return balances.refund_cohorts(t.ledger, t.transactions, t.agreements)
+
+
+def ledger_corrections_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply corrections to the ledger copy and set aside removals that match no leg."""
+    t = Tables(spark, folder)
+    return corrections.ledger_corrections(t.ledger, t.leg_changes, work_dir(spark, "ledger_corrections"))
+
+
+def statement_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement lines that corrections to the ledger add, remove or change."""
+    return corrections.statement_changes(Tables(spark, folder), DEFAULT_START, DEFAULT_END)
+
+
+def shortfall_causes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The one or two legs that explain why a payout fell short."""
+    return payouts.shortfall_causes(_legs(spark, folder), Tables(spark, folder).payout_orders)
+
+
+def transfer_rings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers that bring money back to the account it left within a week."""
+    t = Tables(spark, folder)
+    return reviews.transfer_rings(t.ledger, t.account_transfers)
+
+
+def chargeback_bursts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with three or more chargebacks within any seven days."""
+    t = Tables(spark, folder)
+    return reviews.chargeback_bursts(t.ledger, t.accounts, t.transactions)
+
+
+def payer_document_typos_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of payer documents that differ by one character."""
+    t = Tables(spark, folder)
+    return reviews.payer_document_typos(t.transactions, t.sales_orders)
+
+
+def fee_rate_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales charged unusually for their payment method and month."""
+    t = Tables(spark, folder)
+    return reviews.fee_rate_outliers(t.ledger, t.transactions, t.agreements)

@@ -100,8 +100,8 @@ def balance_rollforward(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def sale_refund_balance(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
-    """What refunds, voids and chargebacks gave back of every sale, and what remains of it."""
+def sales_and_returns(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Amount sold by transaction, and the legs that give back what was sold: reversal_id, returned, created_at."""
     legs = ledger.where(F.col("document_type").isin(codes.SALE_DOCUMENT_TYPES)).dropDuplicates(LEDGER_COLUMNS)
     value = F.coalesce(signed_amount(), F.lit(0))
     sold = (
@@ -110,15 +110,18 @@ def sale_refund_balance(ledger: DataFrame, transactions: DataFrame) -> DataFrame
         .agg(F.sum(value).cast(W).alias("sold"))
     )
     undoes_sale = F.upper("description").startswith(F.concat("leg_type", F.lit(" SALES")))
-    given_back = (
-        legs.where(
-            (F.col("document_type") == codes.DOC_REVERSION)
-            & F.col("leg_type").isin("REVERSION", "PARTIAL_REFUND", "CHARGEBACK")
-            & undoes_sale
-        )
-        .groupBy(F.col("document_id").alias("reversal_id"))
-        .agg((-F.sum(value)).cast(W).alias("returned"))
-    )
+    returns = legs.where(
+        (F.col("document_type") == codes.DOC_REVERSION)
+        & F.col("leg_type").isin("REVERSION", "PARTIAL_REFUND", "CHARGEBACK")
+        & undoes_sale
+    ).select(F.col("document_id").alias("reversal_id"), (-value).alias("returned"), "created_at")
+    return sold, returns
+
+
+def sale_refund_balance(ledger: DataFrame, transactions: DataFrame) -> DataFrame:
+    """What refunds, voids and chargebacks gave back of every sale, and what remains of it."""
+    sold, returns = sales_and_returns(ledger)
+    given_back = returns.groupBy("reversal_id").agg(F.sum("returned").cast(W).alias("returned"))
     reversals = transactions.where(F.col("transaction_type").isin(REVERSALS)).select(
         F.col("transaction_id").alias("reversal_id"), "parent_transaction_id", "transaction_type"
     )
@@ -147,6 +150,37 @@ def sale_refund_balance(ledger: DataFrame, transactions: DataFrame) -> DataFrame
     )
 
 
+def refund_cohorts(ledger: DataFrame, transactions: DataFrame, agreements: DataFrame, days: tuple[int, ...] = (7, 30, 60)) -> DataFrame:
+    """What came back of each month's sales within some ``days`` of the sale and in all, by payment method.
+
+    A return counts in the month of its sale.  Returns without a time count only
+    in all.  Cohorts too young for a column aren't left out.
+    """
+    sold, returns = sales_and_returns(ledger)
+    reversals = transactions.where(F.col("transaction_type").isin(REVERSALS)).select(
+        F.col("transaction_id").alias("reversal_id"), F.col("parent_transaction_id").alias("transaction_id")
+    )
+    sales = (
+        transactions.where(F.col("transaction_type").isin(CAPTURES))
+        .select("transaction_id", "agreement_id", F.col("created_at").alias("sold_at"))
+        .join(sold.where("sold > 0"), "transaction_id")
+    )
+    back = returns.join(reversals, "reversal_id").select("transaction_id", "returned", "created_at")
+    # One row for the sale and one for each return: a busy cohort is summed up before it is shuffled.
+    none = F.lit(None)
+    rows = sales.select("agreement_id", "sold_at", "sold", none.alias("returned"), none.cast("timestamp_ntz").alias("created_at")).unionByName(
+        sales.join(back, "transaction_id").select("agreement_id", "sold_at", none.alias("sold"), "returned", "created_at")
+    )
+    in_time = lambda d: F.col("created_at") <= F.col("sold_at") + F.make_dt_interval(F.lit(d))
+    cohort = ["payment_method", F.trunc(F.to_date("sold_at"), "month").alias("month")]
+    return rows.join(agreements, "agreement_id", "left").groupBy(*cohort).agg(
+        F.count("sold").alias("sales"),
+        F.sum("sold").cast(W).alias("sold"),
+        *[_total(in_time(d), F.col("returned")).alias(f"back_{d}") for d in days],
+        F.coalesce(F.sum("returned"), F.lit(0)).cast(W).alias("back_all"),
+    )
+
+
 def missing_postings(tables) -> DataFrame:
     """Documents that should be in the ledger and aren't, or only on another account."""
     kind = F.when(F.col("transaction_type").isin(CAPTURES), codes.DOC_ORDER).when(
@@ -253,6 +287,29 @@ FROM transactions t LEFT JOIN sold ON sold.document_id = t.transaction_id LEFT J
 WHERE t.transaction_type IN ('AUTHORIZATION_AND_CAPTURE', 'CAPTURE') AND (sold IS NOT NULL OR reversals IS NOT NULL)
 """
 
+REFUND_COHORTS_SQL = """
+WITH legs AS (
+  SELECT document_type, document_id, leg_type, description, created_at,
+    coalesce(CASE WHEN direction = 'NC' THEN amount ELSE -amount END, 0) AS v
+  FROM (SELECT DISTINCT * FROM ledger)
+), sales AS (
+  SELECT t.transaction_id, any_value(t.created_at) AS moment, any_value(g.payment_method) AS payment_method, sum(v) AS sold
+  FROM transactions t JOIN legs l ON l.document_id = t.transaction_id LEFT JOIN agreements g ON g.agreement_id = t.agreement_id
+  WHERE t.transaction_type IN ('AUTHORIZATION_AND_CAPTURE', 'CAPTURE') AND document_type = 'ORDER' AND leg_type = 'SALES'
+  GROUP BY 1 HAVING sum(v) > 0
+), back AS (
+  SELECT s.transaction_id, sum(-v) AS back_all, sum(-v) FILTER (WHERE l.created_at <= s.moment + INTERVAL 7 DAY) AS back_7,
+    sum(-v) FILTER (WHERE l.created_at <= s.moment + INTERVAL 30 DAY) AS back_30, sum(-v) FILTER (WHERE l.created_at <= s.moment + INTERVAL 60 DAY) AS back_60
+  FROM sales s JOIN transactions t ON t.parent_transaction_id = s.transaction_id JOIN legs l ON l.document_id = t.transaction_id
+  WHERE t.transaction_type IN ('VOID', 'REFUND', 'PARTIAL_REFUND', 'CHARGEBACK') AND l.document_type = 'REVERSION'
+    AND l.leg_type IN ('REVERSION', 'PARTIAL_REFUND', 'CHARGEBACK') AND starts_with(upper(l.description), l.leg_type || ' SALES')
+  GROUP BY 1
+)
+SELECT payment_method, date_trunc('month', moment)::DATE AS month, count(*) AS sales, sum(sold) AS sold, coalesce(sum(back_7), 0) AS back_7,
+  coalesce(sum(back_30), 0) AS back_30, coalesce(sum(back_60), 0) AS back_60, coalesce(sum(back_all), 0) AS back_all
+FROM sales s LEFT JOIN back b ON b.transaction_id = s.transaction_id GROUP BY 1, 2
+"""
+
 MISSING_POSTINGS_SQL = """
 WITH expected AS (
   SELECT CASE WHEN transaction_type IN ('AUTHORIZATION_AND_CAPTURE', 'CAPTURE') THEN 'ORDER' ELSE 'REVERSION' END AS document_type,

@@ -91,6 +91,8 @@ ADJUSTMENTS = _schema(("adjustment_id", S), ("account_id", L), ("description", S
 CARD_REQUESTS = _schema(("request_id", S), ("account_id", L))
 RATES = _schema(("source_row", L), ("id_account", S), ("transfer_ref", S), ("spot_rate", S))
 
+LEG_CHANGES = StructType([*_schema(("change_id", L), ("received_at", TS), ("action", S)).fields, *LEDGER.fields])
+
 TABLES = {
     "ledger": LEDGER,
     "accounts": ACCOUNTS,
@@ -106,4 +108,5 @@ TABLES = {
     "adjustments": ADJUSTMENTS,
     "card_requests": CARD_REQUESTS,
     "rates": RATES,
+    "leg_changes": LEG_CHANGES,
 }
