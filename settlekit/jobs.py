@@ -25,6 +25,7 @@ from settlekit.plans.refresh import statement_period_refresh as refresh_statemen
 from settlekit.runtime import work_dir
 from settlekit.sources.rate_sheets import load_rate_sheets
 from settlekit.sources.tables import Tables
+from settlekit.streaming import hold_alerts
 from settlekit.streaming.coverage_stream import stream_payout_coverage as coverage_stream
 from settlekit.streaming.ledger_stream import stream_ledger_ingest as ledger_stream
 
@@ -499,3 +500,9 @@ def fee_rate_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sales charged unusually for their payment method and month."""
     t = Tables(spark, folder)
     return reviews.fee_rate_outliers(t.ledger, t.transactions, t.agreements)
+
+
+def stream_hold_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ledger and keep alerts for funds held longer than 30 days."""
+    accounts = Tables(spark, folder).accounts
+    return hold_alerts.stream_hold_alerts(spark, f"{folder.rstrip('/')}/ledger.parquet", accounts, work_dir(spark, "hold_alerts"))

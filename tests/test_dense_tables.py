@@ -14,9 +14,11 @@ from test_queries_vs_sql import _duck, _rows
 from settlekit import jobs, schemas
 from settlekit.operators import balances, holds, payouts, reviews
 from settlekit.plans import corrections
+from settlekit.streaming import hold_alerts
 
 CASES = [
     (jobs.hold_release_matching_job, holds.HOLD_RELEASES_SQL),
+    (jobs.stream_hold_alerts_job, hold_alerts.STREAM_HOLD_ALERTS_SQL),
     (jobs.refund_cohorts_job, balances.REFUND_COHORTS_SQL),
     (jobs.ledger_corrections_job, corrections.LEDGER_CORRECTIONS_SQL),
     (jobs.shortfall_causes_job, payouts.SHORTFALL_CAUSES_SQL),

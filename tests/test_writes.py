@@ -4,6 +4,7 @@ import csv
 import glob
 import os
 import shutil
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from conftest import data_dir
@@ -20,6 +21,7 @@ from settlekit.plans.ingest import ledger_ingest
 from settlekit.plans.refresh import statement_period_refresh
 from settlekit.sources.rate_sheets import load_rate_sheets
 from settlekit.operators.fx import rate_sheet_rows
+from settlekit.streaming import hold_alerts
 from settlekit.streaming.coverage_stream import stream_payout_coverage
 from settlekit.streaming.ledger_stream import new_legs, stream_ledger_ingest
 
@@ -258,3 +260,20 @@ def test_times_and_numbers_do_not_depend_on_session_or_rounding(spark):
     assert days == 1
     texts = spark.createDataFrame([("12.0000001",), ("12.0",), (" 7 ",), ("x",)], "t string")
     assert [r[0] for r in texts.select(whole_number("t")).collect()] == [None, 12, 7, None]
+
+
+def test_hold_alerts_survive_restarts_and_go_with_a_late_release(spark, scratch_dir):
+    """Made-up holds: two are still held after 30 days; the release of one, posted in time, arrives last."""
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    accounts = spark.createDataFrame([(1, "A", "BRL")], schemas.ACCOUNTS)
+
+    def arrive(*legs):
+        rows = [(1, doc, "ORDER", None, kind, None, "NC", Decimal(amount), None, None, None, datetime(2024, 1, 1) + timedelta(days=day)) for doc, kind, amount, day in legs]
+        spark.createDataFrame(rows, schemas.LEDGER).coalesce(1).write.mode("append").parquet(landing)
+        return sorted((r.document_id, float(r.outstanding)) for r in hold_alerts.stream_hold_alerts(spark, landing, accounts, out).collect())
+
+    held = [("a", "RESERVE_FUND", 10, 0), ("b", "RESERVE_FUND", 20, 1), ("b", "RELEASE_RESERVE_FUND", 5, 2)]
+    assert arrive(*held) == []
+    assert arrive(("c", "SALES", 1, 30)) == [("a", 10.0)]
+    assert arrive(*held, ("c", "SALES", 1, 90)) == [("a", 10.0), ("b", 15.0)]
+    assert arrive(("a", "RELEASE_RESERVE_FUND", 10, 30), ("b", "RELEASE_RESERVE_FUND", 15, 32)) == [("b", 15.0)]
