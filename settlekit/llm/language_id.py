@@ -6,11 +6,13 @@ sample; the language that needs the fewest pieces, each weighed by the bits it
 takes to name a place in its sample, wins.
 
 Texts are parsed in lockstep: numpy advances all texts of a batch and all
-languages by one character at a time through dense transition tables.
+languages by one character at a time.  Transitions stand in one dense table, or in
+sorted arrays of those that exist where large alphabets would make it too large.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +29,8 @@ SAMPLE_DOCS = 64
 SAMPLE_CHARS = 40_000
 # Texts are parsed in parts of this many characters side by side; a part costs one piece more at most.
 PART = 2_048
+# Places in a dense table of transitions, 4 bytes each.
+TABLE = 20_000_000
 UNKNOWN = "und"
 
 
@@ -43,8 +47,8 @@ def points(text: str) -> np.ndarray:
     return found[(found != 0) | (np.concatenate([[1], found[:-1]]) != 0)]
 
 
-def suffix_automaton(symbols: list[int], size: int) -> np.ndarray:
-    """Transitions of the suffix automaton of ``symbols``: (states, size), 0 where there is none.
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions of every state of the suffix automaton of ``symbols``.
 
     State 0 stands for no match, state 1 is the start.
     """
@@ -72,11 +76,7 @@ def suffix_automaton(symbols: list[int], size: int) -> np.ndarray:
                     state = link[state]
                 link[after] = link[new] = copy
         last = new
-    table = np.zeros((len(edges), size), np.int32)
-    for state, row in enumerate(edges):
-        if row:
-            table[state, list(row)] = list(row.values())
-    return table
+    return edges
 
 
 class Parser:
@@ -89,20 +89,35 @@ class Parser:
         # Symbol 0 is for letters that no sample has; it has no transition.
         self.symbols = np.zeros(0x110000, np.uint16)
         self.symbols[alphabet] = np.arange(1, len(alphabet) + 1)
-        tables, self.starts = [], []
+        self.width, self.starts = len(alphabet) + 1, []
         offset = 0
+        keys, values = array("q"), array("i")
         for text in texts:
-            table = suffix_automaton(self.symbols[text].tolist(), len(alphabet) + 1)
-            table[table > 0] += offset
+            edges = suffix_automaton(self.symbols[text].tolist())
+            for state, row in enumerate(edges, offset):
+                keys.extend(state * self.width + symbol for symbol in row)
+                values.extend(after + offset for after in row.values())
             self.starts.append(offset + 1)
-            offset += len(table)
-            tables.append(table)
-        self.width = len(alphabet) + 1
-        self.table = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
+            offset += len(edges)
+        self.keys, self.values = np.array(keys, np.int64), np.array(values, np.int32)
+        self.table = None
+        if offset * self.width <= TABLE:
+            self.table = np.zeros(offset * self.width, np.int32)
+            self.table[self.keys] = self.values
+        else:
+            order = self.keys.argsort()
+            self.keys, self.values = self.keys[order], self.values[order]
         self.bits = np.log2([max(2, len(t)) for t in texts])
         # Bits to name one character of a language at random.
         self.spelling = np.log2([max(2, len(np.unique(t))) for t in texts])
 
+    def follow(self, places: np.ndarray) -> np.ndarray:
+        """States after transitions given as state * width + symbol; 0 where there is none."""
+        if self.table is not None:
+            return self.table[places]
+        at = np.minimum(np.searchsorted(self.keys, places), len(self.keys) - 1)
+        return np.where(self.keys[at] == places, self.values[at], 0)
+
     def pieces(self, parts: list[np.ndarray]) -> np.ndarray:
         """Number of pieces of each part in each language: (languages, parts). Parts come longest first."""
         lengths = np.array([len(p) for p in parts])
@@ -115,11 +130,11 @@ class Parser:
         found = np.ones(state.shape, np.int64)
         for step, n in enumerate(alive):
             symbol, now = grid[step, :n], state[:, :n]
-            after = self.table[now * self.width + symbol]
+            after = self.follow(now * self.width + symbol)
             ended = after == 0
             # A piece ends before a character that it can't take; the next one begins with it.
             found[:, :n] += ended
-            after = np.where(ended, self.table[starts * self.width + symbol], after)
+            after = np.where(ended, self.follow(starts * self.width + symbol), after)
             state[:, :n] = np.where(after == 0, starts, after)
         return found
 

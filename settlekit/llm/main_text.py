@@ -32,6 +32,8 @@ TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
     re.DOTALL,
 )
+# Behind the last > of a page no tag ends any more; only what begins like this still isn't text.
+UNCLOSED = re.compile(r"(?P<name>(?P<close>(?P<attributes>)))<!(?:--|\[CDATA\[).*", re.DOTALL)
 HINT = re.compile(r"""(?i)\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 HIDDEN = re.compile(r"(?i)(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none")
 
@@ -66,9 +68,9 @@ MAIN_START = re.compile(r"(?i)<(?:article|main)[\s>]")
 # Names such as has-sidebar speak of other parts, and post-header is the head of an article.
 ABOUT_OTHERS = frozenset({"has", "with", "no", "without"})
 ARTICLE_WORDS = frozenset({"post", "entry", "article", "story", "content"})
-# What a word in a part marked by its class or a form scores, and how many words such a part must hold to count.
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# What a word in a part marked by its class or a form scores.
 WRAPPED = 0.1
-MANY = 50
 
 
 def has_sign(attributes: str) -> bool:
@@ -86,7 +88,9 @@ def marked_outside(name: str, attributes: str, in_main: bool) -> int:
     """2 if an element is never article text, 1 if only a form or its class or role says so, else 0."""
     if name in OUTSIDE and name != "form" or name == "header" and not in_main or attributes and HIDDEN.search(attributes):
         return 2
-    return int(name == "form" or name not in ("html", "body", "main", "article") and has_sign(attributes))
+    # Class names speak of whole blocks: words and headings inside a text aren't taken out of it.
+    whole = name not in ("html", "body", "main", "article") and name not in INLINE and name not in HEADINGS
+    return int(name == "form" or whole and has_sign(attributes))
 
 
 def tokens(page: str, wrapped: list[tuple[int, int]] | None = None, afresh: bool = False) -> Iterator[tuple[str, str, int, bool]]:
@@ -98,6 +102,7 @@ def tokens(page: str, wrapped: list[tuple[int, int]] | None = None, afresh: bool
     stack: list[tuple[str, int, bool]] = []
     outside, main = 0, False
     at, began = 0, None
+    last = page.rfind(">")
     while True:
         if began is None and outside == 1:
             began = at
@@ -105,7 +110,7 @@ def tokens(page: str, wrapped: list[tuple[int, int]] | None = None, afresh: bool
             if wrapped is not None:
                 wrapped.append((began, at))
             began = None
-        match = TOKEN.search(page, at)
+        match = (TOKEN if at <= last else UNCLOSED).search(page, at)
         text = page[at : match.start() if match else len(page)]
         if text:
             yield "", text, outside, main
@@ -212,7 +217,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
         score, found, marked = best_region(rest, weights, wrapped)
         if not marked and any(MAIN_START.search(rest, *span) for span in wrapped):
             score, found, marked = max((score, found, marked), best_region(rest, weights, afresh=True))
-        if share * score > best and (share == 1 or score >= MANY):
+        if share * score > best:
             best, text = share * score, found
         if marked or not wrapped:
             break

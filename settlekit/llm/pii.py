@@ -26,7 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]*+\Z")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+# A run of digits is read once: no search starts inside it, and none of its digits are given back.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -49,15 +50,16 @@ WORD = re.compile(r"[A-Za-z]+[ ]?")
 # look like one of an address (a dot, an underscore or a digit after letters), since "look at host.tld" is prose.
 _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
+# The search starts at the last part of the name, and grows to the left from there: names may have many parts.
+_PART = r"(?<![a-z0-9_%+-])[a-z0-9_%+-]++"
+_HOST = rf"[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*{_DOT}[a-z]{{2,}}"
+_PLAIN_HOST = r"[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{2,}"
 ADDRESS = re.compile(
-    rf"(?i)(?<![a-z0-9_%+.-])[a-z0-9_%+-]++(?:(?:\.|{_DOT})[a-z0-9_%+-]++)*"
-    rf"(?:{_AT}[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*{_DOT}[a-z]{{2,}}"
-    rf"|\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{{2,}}"
-    rf"|@[a-z0-9-]+(?:(?:\.|{_DOT})[a-z0-9-]+)*{_DOT}[a-z]{{2,}})"
-    rf"|(?<![a-z0-9_%+.-])(?=[a-z][a-z0-9%+]*(?:[._][a-z0-9]|[0-9]|{_DOT}))[a-z0-9_%+-]++(?:(?:\.|{_DOT})[a-z0-9_%+-]++)*"
-    rf"\s+at\s+[a-z0-9-]+(?:\.[a-z0-9-]+)*\.[a-z]{{2,}}"
-    rf"|[0-9]+(?:{_DOT}[0-9]+){{3}}"
+    rf"(?i){_PART}(?:{_AT}{_HOST}|\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*{_PLAIN_HOST}|@{_HOST}|(?P<bare>\s+at\s+){_PLAIN_HOST})"
+    rf"|(?P<digits>(?<![0-9])[0-9]++(?:{_DOT}[0-9]++){{3}})"
 )
+NAME_LIKE = re.compile(rf"(?i)[a-z][a-z0-9%+]*(?:[._][a-z0-9]|[0-9]|{_DOT})")
+ANY_DOT = re.compile(rf"(?i)\.|{_DOT}")
 MARKS = re.compile(rf"(?i)(?P<at>{_AT})|(?P<dot>{_DOT})")
 # Cheap signs, in lower-cased text, that one of the two patterns can match at all.
 BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]")
@@ -183,13 +185,37 @@ def spelled_digits(text: str) -> list[tuple[int, int, str]]:
     return edits
 
 
+def written_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Where addresses with a written-out at or dot stand."""
+    dots = None
+    free = at = 0
+    while found := ADDRESS.search(text, at):
+        start = found.start()
+        # If this is none, the next one may begin inside it.
+        at = start + 1
+        if not found["digits"]:
+            if dots is None:
+                dots = {m.end(): m.start() for m in ANY_DOT.finditer(text)}
+            part, start = start, None
+            while True:
+                # The longest name counts that may stand there.
+                if text[part - 1 : part] != "." and (not found["bare"] or NAME_LIKE.match(text, part)):
+                    start = part
+                before = end = dots.get(part, -1)
+                while before > free and (text[before - 1] in "_%+-" or text[before - 1].isascii() and text[before - 1].isalnum()):
+                    before -= 1
+                if before == end:
+                    break
+                part = before
+            if start is None:
+                continue
+        free = at = found.end()
+        yield start, free
+
+
 def written_marks(text: str) -> list[tuple[int, int, str]]:
     """Edits that turn written-out at and dot inside an address into @ and full stops."""
-    return [
-        (m.start(), m.end(), "@" if m["at"] else ".")
-        for address in ADDRESS.finditer(text)
-        for m in MARKS.finditer(text, *address.span())
-    ]
+    return [(m.start(), m.end(), "@" if m["at"] else ".") for span in written_addresses(text) for m in MARKS.finditer(text, *span)]
 
 
 def disguised_identifiers(text: str, plain: list[Span]) -> list[Span]:

@@ -70,31 +70,34 @@ def thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         below = BITS * (LEVELS - level - 1)
         width = 1 << below
         # Level 0 reads every document, later ones only the bucket where the budget ran out.
-        within = sized.join(F.broadcast(state), sized["source"].eqNullSafe(state["source"])).filter(
+        within = sized.join(state, sized["source"].eqNullSafe(state["source"])).filter(
             F.shiftright("position", below + BITS) == F.shiftright("threshold", below + BITS)
         )
         histogram = within.groupBy(state["source"], F.shiftright("position", below).alias("bucket")).agg(F.sum("size").alias("words"))
         running = Window.partitionBy("source").orderBy("bucket")
         fits = (
             histogram.withColumnRenamed("source", "s")
-            .join(F.broadcast(state.select(F.col("source"), "rest")), F.col("s").eqNullSafe(F.col("source")))
+            .join(state.select(F.col("source"), "rest"), F.col("s").eqNullSafe(F.col("source")))
             .drop("s")
             .withColumn("upto", F.sum("words").over(running))
             # The budget runs out in the first bucket that doesn't fit; buckets may be missing between those that do and it.
             .filter(F.col("upto") > F.col("rest"))
             .groupBy("source")
-            .agg(F.min("bucket").alias("first"), F.min(F.col("upto") - F.col("words")).alias("used"))
+            .agg(F.min("bucket").alias("first"), F.min(F.col("upto") - F.col("words")).alias("used"), F.min_by("words", "bucket").alias("next"))
             .withColumnRenamed("source", "s")
         )
         state = materialize(
-            state.join(fits, F.col("s").eqNullSafe(F.col("source")), "left").select(
+            state.drop("next").join(fits, F.col("s").eqNullSafe(F.col("source")), "left").select(
                 "source",
                 "passes",
                 (F.col("rest") - F.coalesce("used", F.lit(0))).alias("rest"),
                 F.coalesce(F.col("first") * width, F.col("threshold")).alias("threshold"),
+                "next",
             )
         )
-    return state.select("source", "passes", "threshold")
+    # The document at the threshold is more than what is left; it is taken too if that comes nearer to the target.
+    nearer = F.coalesce(F.col("next") < 2 * F.col("rest"), F.lit(False)).cast("long")
+    return state.select("source", "passes", (F.col("threshold") + nearer).alias("threshold"))
 
 
 def mix_position(id_col: Column) -> Column:
@@ -140,14 +143,14 @@ def mix_sources(
 
     Columns: ``id_col``, size (words), source_size, target (words wanted from
     the source), times (0 to ``most``), taken (size * times).  A source's taken
-    words miss its target by less than one document.  A NULL source is a source
+    words miss its target by half a document at most.  A NULL source is a source
     of its own, the last one; NULL and empty texts have size 0.  Rows that
     repeat an id share one hash position and are taken alike.
     """
     sized = sizes(docs, id_col, text_col, source_col)
     plan = mix_plan(sized, weights, most)
     return (
-        sized.join(F.broadcast(plan.alias("plan")), F.col("from_source").eqNullSafe(F.col("source")))
+        sized.join(plan.alias("plan"), F.col("from_source").eqNullSafe(F.col("source")))
         .withColumn("times", times_taken(F.col("position"), "plan", most))
         .select(F.col("id").alias(id_col), "size", "source_size", "target", "times", (F.col("size") * F.col("times")).alias("taken"))
     )
@@ -171,7 +174,7 @@ def mixed_documents(
     source = docs[source_col].cast("string")
     taken = times_taken(mix_position(docs[id_col]), "__plan", most)
     return (
-        docs.join(F.broadcast(plan), F.col("__plan.from_source").eqNullSafe(source))
+        docs.join(plan, F.col("__plan.from_source").eqNullSafe(source))
         .withColumn("__copies", F.array_repeat(F.lit(1), taken.cast("int")))
         .select(*[docs[c] for c in docs.columns], F.explode("__copies").alias("__copy"))
         .drop("__copy")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -222,12 +223,12 @@ def test_language_stage(spark):
 def test_suffix_automaton_knows_all_substrings():
     rng = random.Random(2)
     text = [rng.randint(1, 3) for _ in range(60)]
-    table = language_id.suffix_automaton(text, 4)
+    edges = language_id.suffix_automaton(text)
 
     def known(run):
         state = 1
         for symbol in run:
-            state = table[state, symbol]
+            state = edges[state].get(symbol, 0)
             if not state:
                 return False
         return True
@@ -237,6 +238,35 @@ def test_suffix_automaton_knows_all_substrings():
     assert all(known(r) == (r in inside) for r in runs) and all(map(known, inside))
 
 
+@pytest.mark.parametrize("table", [0, 20_000_000])
+def test_pieces_equal_a_plain_parser(monkeypatch, table):
+    monkeypatch.setattr(language_id, "TABLE", table)
+    rng = random.Random(7)
+    write = lambda alphabet, size: "".join(rng.choice(alphabet) for _ in range(size))
+    samples = (("aa", write("abc ", 400)), ("bb", write("abcdé", 400)), ("zh", write([chr(0x4E00 + i) for i in range(300)], 900)))
+    parser = language_id.Parser(samples)
+    texts = [write("abcdé xyz", rng.randint(1, 90)) for _ in range(40)] + [samples[2][1][100:160] + write("ab一丁", 30)]
+    texts = sorted((t for t in texts if language_id.points(t).any()), key=lambda t: -len(language_id.points(t)))
+    found = parser.pieces([language_id.points(t) for t in texts])
+    spell = lambda text: "".join(chr(c) if c else " " for c in language_id.points(text).tolist())
+    for row, (_, sample) in zip(found, samples):
+        known = spell(sample)
+        for count, text in zip(row, map(spell, texts)):
+            pieces, start = 1, 0
+            for end in range(len(text)):
+                if text[start : end + 1] not in known:
+                    # A letter that the sample lacks stands for itself and begins nothing.
+                    pieces, start = pieces + 1, end if text[end] in known else end + 1
+            assert count == pieces
+
+
+def test_large_alphabets_fit_in_memory():
+    rng = random.Random(3)
+    write = lambda first, size: "".join(chr(first + int(size * rng.random() ** 3)) for _ in range(language_id.SAMPLE_CHARS))
+    parser = language_id.Parser((("zh", write(0x4E00, 2500)), ("ko", write(0xAC00, 1200)), ("en", write(97, 26))))
+    assert parser.table is None and parser.keys.nbytes + parser.values.nbytes < 20_000_000
+
+
 def test_language_of_odd_texts(spark):
     samples = (("aa", "abab abba baab"), ("bb", "cdcd dccd cddc"))
     rows = [(1, None), (2, ""), (3, "123 !?"), (4, "abba"), (5, "CDDC"), (6, "xyz"), (7, "abab " * 5000)]
@@ -295,6 +325,13 @@ def test_prose_before_a_host_is_no_address(text):
     assert pii.disguised_identifiers(text, []) == []
 
 
+@pytest.mark.parametrize("text", ["1" * 400_000, "a dot b " * 50_000, "a dot b at " * 40_000, "1 dot " * 60_000, "a." * 200_000 + " at b"], ids=range(5))
+def test_long_texts_take_no_longer_than_their_length(text):
+    start = time.process_time()
+    pii.disguised_identifiers(text, pii.plain_identifiers(text))
+    assert time.process_time() - start < 3
+
+
 def test_identifiers_of_rows(spark):
     rows = [(1, None), (2, ""), (3, "a@b.co and a@b.co"), (4, "é a at b dot co 1.2.3.4"), (4, "é a at b dot co 1.2.3.4")]
     found = pii.find_identifiers(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -330,19 +367,28 @@ def test_source_mix(spark):
         open_ -= full or open_
     assert target == pytest.approx(expected)
     for s in names:
-        assert abs(taken[s] - target[s]) <= (3000 if s == "d" else 40)
+        assert abs(taken[s] - target[s]) <= (1500 if s == "d" else 20)
     copies = Counter(r.doc_id for r in source_mix.mixed_documents(frame).collect())
     assert copies == {r.doc_id: r.times for r in result if r.times}
 
 
 def test_source_mix_of_few_documents(spark):
-    # Most hash buckets are empty here, and still each source misses its target by less than one word.
+    # Most hash buckets are empty here, and still each source misses its target by half a word at most.
     rows = [(i, "w", "en", f"s{i % 5}", 0) for i in range(400)]
     taken, target = Counter(), {}
     for r in source_mix.mix_sources(spark.createDataFrame(rows, DOCS)).collect():
         taken[r.doc_id % 5] += r.taken
         target[r.doc_id % 5] = r.target
-    assert all(0 <= target[s] - taken[s] < 1 for s in target)
+    assert all(abs(target[s] - taken[s]) <= 0.5 for s in target)
+
+
+@pytest.mark.parametrize("first", [0, 1000, 2000, 3000])
+def test_source_mix_around_one_long_text(spark, first):
+    # Half the words of source a are in one text, which may come anywhere in the order of hashes.
+    rows = [(first + i, "w " * 10, "en", "a", 0) for i in range(300)] + [(first + 500, "w " * 3000, "en", "a", 0), (first + 501, "w " * 3000, "en", "b", 0)]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, DOCS)).collect()
+    taken = sum(r.taken for r in found if r.doc_id != first + 501)
+    assert abs(taken - found[0].target) <= 1500
 
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><script>var t="</p>";</script></head><body class="page">
@@ -377,6 +423,38 @@ def test_main_text_in_a_wrapper(page):
     assert main_text.main_text(page.format(article), {}) == f"Headline\n\n{body}"
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<article><h2 class="section-header">Background</h2><p>One two.</p></article>', "Background\n\nOne two."),
+        ('<p>the <span class="search-term">tax</span> rose</p>', "the tax rose"),
+        ('<div class="widget"><p>' + "word " * 49 + "</p></div>", " ".join(["word"] * 49)),
+        ("one <!-- two", "one"),
+        ("<p>one</p> 1 < 2 <![CDATA[ two", "one\n\n1 < 2"),
+    ],
+)
+def test_main_text_keeps_marked_words(page, text):
+    assert main_text.main_text(page, {"p": -0.1, "/p": -0.1}) == text
+
+
+def test_best_region_equals_trying_all():
+    """Made-up pages of words and tags: no other run of blocks scores higher."""
+    rng = random.Random(8)
+    weights = {"p": -0.5, "/p": -0.2, "div": -3.0, "/div": -1.5}
+    for _ in range(200):
+        blocks = [(rng.choice(["p", "div"]), rng.randint(0, 4)) for _ in range(rng.randint(1, 12))]
+        score, text, _ = main_text.best_region("".join(f"<{tag}>{'w ' * words}</{tag}>" for tag, words in blocks), weights)
+        items = [x for tag, words in blocks for x in (weights[tag], words, weights[f"/{tag}"])]
+        assert score == pytest.approx(max(sum(items[a:b]) for a in range(len(items)) for b in range(a, len(items) + 1)))
+        assert len(text.split()) >= score
+
+
+def test_unfinished_tags_take_no_longer_than_their_length():
+    start = time.process_time()
+    assert main_text.main_text("<a " * 140_000, {}).startswith("<a <a")
+    assert time.process_time() - start < 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     results = [
