@@ -4,6 +4,11 @@ Each stage takes (spark, docs, folder) and returns documents with the same
 columns; the last one returns token ids.  ``run`` writes every stage's result to
 the cluster's shared folder and reads it back as the next one's input, so a lost
 executor costs at most one stage.
+
+Odd rows: a NULL or empty text has no language and goes in the first stage.  Rows
+that repeat a doc_id are one document from the third stage on, until the mix takes
+it more than once.  Rows without a doc_id stay unless their text equals another
+document's.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -41,9 +46,14 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    dropped = near_dedup.near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, and one row of a document that repeats."""
+    groups = materialize(near_dedup.near_duplicates(docs))
+    dropped = groups.filter(~F.col("kept")).select("doc_id").distinct()
+    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialize(groups.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
