@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from settlekit.llm.batches import slices
+from settlekit.llm.batches import slices, small_batches
 from settlekit.llm.components import components
 from settlekit.llm.id_filter import maybe_in
 from settlekit.llm.word_hashes import mixed, shingle_hashes, word_hashes
@@ -323,17 +323,18 @@ def near_duplicates(
     lead one.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketched = materialize(sketches(texts, shingle_words))
-    same = ["low", "high", "size"]
-    sets = materialize(
-        sketched.filter("size > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("id"), F.any_value("registers").alias("registers"))
-    )
-    pairs = materialize(likely_pairs(candidate_pairs(sets, similarity), sets, similarity))
-    roots = components(links_of(pairs, texts, similarity, shingle_words))
-    missed = materialize(separate_links(sets, roots, texts, similarity, shingle_words))
-    if not missed.isEmpty():
-        stars = roots.select(F.col("member").alias("a"), F.col("root").alias("b"))
-        roots = components(stars.unionByName(missed))
+    with small_batches(docs.sparkSession):
+        sketched = materialize(sketches(texts, shingle_words))
+        same = ["low", "high", "size"]
+        sets = materialize(
+            sketched.filter("size > 0 AND id IS NOT NULL").groupBy(*same).agg(F.min("id").alias("id"), F.any_value("registers").alias("registers"))
+        )
+        pairs = materialize(likely_pairs(candidate_pairs(sets, similarity), sets, similarity))
+        roots = components(links_of(pairs, texts, similarity, shingle_words))
+        missed = materialize(separate_links(sets, roots, texts, similarity, shingle_words))
+        if not missed.isEmpty():
+            stars = roots.select(F.col("member").alias("a"), F.col("root").alias("b"))
+            roots = components(stars.unionByName(missed))
     groups = sets.join(roots, F.col("id") == F.col("member"), "left").select(*same, F.coalesce("root", "id").alias("component_id"))
     return sketched.join(groups, same, "left").select(
         F.col("id").alias(id_col),
