@@ -45,7 +45,7 @@ LEADERS = 4
 # Blocks of long documents are smaller, with about this many shingles.
 BLOCK = 2048
 SHINGLES = 1 << 20
-PAIRS = 1 << 16
+PAIRS = 1 << 13
 # More than five standard errors of the estimate at a similarity of 0.8.
 MARGIN = 0.15
 
