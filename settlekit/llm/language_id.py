@@ -29,6 +29,8 @@ SAMPLE_DOCS = 64
 SAMPLE_CHARS = 40_000
 # Texts are parsed in parts of this many characters side by side; a part costs one piece more at most.
 PART = 2_048
+# Bytes of text parsed at once.
+TEXT_BYTES = 1_500_000
 # Places in a dense table of transitions, 4 bytes each.
 TABLE = 20_000_000
 UNKNOWN = "und"
@@ -121,7 +123,7 @@ class Parser:
     def pieces(self, parts: list[np.ndarray]) -> np.ndarray:
         """Number of pieces of each part in each language: (languages, parts). Parts come longest first."""
         lengths = np.array([len(p) for p in parts])
-        grid = np.zeros((lengths[0], len(parts)), np.int64)
+        grid = np.zeros((lengths[0], len(parts)), np.uint16)
         for i, part in enumerate(parts):
             grid[: len(part), i] = self.symbols[part]
         alive = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
@@ -129,7 +131,7 @@ class Parser:
         state = np.repeat(starts, len(parts), axis=1)
         found = np.ones(state.shape, np.int64)
         for step, n in enumerate(alive):
-            symbol, now = grid[step, :n], state[:, :n]
+            symbol, now = grid[step, :n].astype(np.int64), state[:, :n]
             after = self.follow(now * self.width + symbol)
             ended = after == 0
             # A piece ends before a character that it can't take; the next one begins with it.
@@ -215,7 +217,7 @@ def identify(docs: DataFrame, samples: tuple[tuple[str, str], ...], text_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = parser(samples)
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, TEXT_BYTES):
             names, scores = model.predict(batch.column(text_col).to_pylist(), reject)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=schema.names)
 
