@@ -41,3 +41,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             held += length
         if start < len(lengths):
             yield batch.slice(start)
+    # Spark keeps its Python workers for later tasks, so they hand back what these texts took.
+    pa.default_memory_pool().release_unused()
