@@ -45,7 +45,7 @@ LEADERS = 4
 # Blocks of long documents are smaller, with about this many shingles.
 BLOCK = 2048
 SHINGLES = 1 << 20
-PAIRS = 1 << 13
+PAIRS = 1 << 11
 # More than five standard errors of the estimate at a similarity of 0.8.
 MARGIN = 0.15
 
@@ -157,6 +157,9 @@ def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
                 last = unit[start]
     if held:
         yield pa.Table.from_batches(held)
+        held = []
+    # Workers are kept for later tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def meetings(table: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
