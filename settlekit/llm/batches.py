@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,14 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 4_000_000
 
 
+def hand_back_memory() -> None:
+    """Return what finished work took to the system: Spark keeps its Python workers for later tasks."""
+    pa.default_memory_pool().release_unused()
+    # Only glibc has this; NumPy's arrays and Python's longer strings come from there.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
     """Hand at most ``rows`` rows at a time to Python in jobs that run inside the block.
@@ -41,5 +50,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
             held += length
         if start < len(lengths):
             yield batch.slice(start)
-    # Spark keeps its Python workers for later tasks, so they hand back what these texts took.
-    pa.default_memory_pool().release_unused()
+    hand_back_memory()

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from settlekit.llm.batches import slices, small_batches
+from settlekit.llm.batches import hand_back_memory, slices, small_batches
 from settlekit.llm.components import components
 from settlekit.llm.id_filter import maybe_in
 from settlekit.llm.word_hashes import mixed, shingle_hashes, word_hashes
@@ -158,8 +158,7 @@ def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     if held:
         yield pa.Table.from_batches(held)
         held = []
-    # Workers are kept for later tasks.
-    pa.default_memory_pool().release_unused()
+    hand_back_memory()
 
 
 def meetings(table: pa.Table, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -25,6 +25,8 @@ from settlekit.llm.batches import slices
 
 MARK = "▁"
 TABLE_WORDS = 400_000
+# Bytes of text that are cut into words at a time; as Python strings they take some ten times as much.
+TEXT_BYTES = 1_000_000
 # White-space markers and what follows them up to the next marker.
 CHUNK = re.compile(" +[^ ]*")
 
@@ -102,7 +104,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_col: str = "text", keep: tu
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = chunk_table(model)
-        for batch in slices(batches, "__text"):
+        for batch in slices(batches, "__text", TEXT_BYTES):
             ids, ends, decoded = table.encode(batch.column("__text").to_pylist())
             arrays = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32()))
             columns = [batch.column(i) for i in range(len(kept))]
