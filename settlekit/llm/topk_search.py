@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 
 from settlekit.runtime import materialize
 
-# Vectors in a block; a task holds QUERIES * CANDIDATES scores of 8 bytes.
-QUERIES = 512
+# Vectors in a block.  Candidates are sent once for each block of queries, so those blocks are large.
+QUERIES = 8_192
 CANDIDATES = 4_096
+# Queries scored at a time; a task holds AT_ONCE * CANDIDATES scores of 8 bytes.
+AT_ONCE = 512
 
 
 def integer_vectors(rows: DataFrame, scale: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(id, weights): floor(scale * x) of every component x, as double.
 
-    Leaves out rows whose vector is NULL, empty or has a NULL or non-finite component.
+    Leaves out rows whose id or vector is NULL and vectors with a NULL or
+    non-finite component.  An empty vector scores 0 against all others.
     """
     doubles = F.transform(vector_col, lambda x: x.cast("double"))
     usable = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.filter(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & usable).select(
+    return rows.filter(F.col(id_col).isNotNull() & usable).select(
         F.col(id_col).cast("long").alias("id"), F.transform(doubles, lambda x: F.floor(x * scale)).alias("weights")
     )
 
@@ -60,10 +63,8 @@ def accumulate(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     return scores
 
 
-def best(scores: np.ndarray, ids: np.ndarray, own: int, k: int) -> list[tuple[int, int]]:
-    """The k best (id, score) of one query's scores, ties to smaller ids, without the query itself."""
-    others = ids != own
-    scores, ids = scores[others], ids[others]
+def best(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int]]:
+    """The k best (id, score) of one query's scores, ties to smaller ids."""
     if len(scores) > k:
         # Everything tied with the k-th best stays until ids decide.
         within = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
@@ -77,7 +78,7 @@ def ragged(weights: pa.Array) -> np.ndarray:
     lengths = weights.value_lengths().to_numpy()
     flat = weights.flatten().to_numpy()
     if (lengths == lengths[0]).all():
-        return flat.reshape(len(lengths), -1)
+        return flat.reshape(len(lengths), lengths[0])
     table = np.zeros((len(lengths), lengths.max()), np.int64)
     table[np.repeat(np.arange(len(lengths)), lengths), np.concatenate([np.arange(n) for n in lengths])] = flat
     return table
@@ -86,11 +87,12 @@ def ragged(weights: pa.Array) -> np.ndarray:
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The k highest inner products of each query: (query_id, rank, vec_id, score).
 
-    Both sides are (id, weights) of ``integer_vectors``.  A candidate with the
-    query's own id is passed over; ties go to the smaller id.  A query with
-    fewer than k candidates gets all of them.  Vectors of different lengths are
-    compared as if the shorter ended in zeros.  An id that repeats among the
-    candidates counts once for each row.
+    Both sides are (id, weights) of ``integer_vectors``.  A query passes over its
+    own row, which is one candidate with its id and its vector; ties go to the
+    smaller id.  A query with fewer than k candidates gets all of them.  Vectors
+    of different lengths are compared as if the shorter ended in zeros.  Where an
+    id repeats, each of its rows is a candidate, and a query with a ranking of
+    its own.
     """
     asked_blocks = max(1, -(-queries.count() // QUERIES))
     held_blocks = max(1, -(-candidates.count() // CANDIDATES))
@@ -111,16 +113,19 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         width = max(mine.shape[1], theirs.shape[1])
         mine, theirs = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (mine, theirs))
         numbers = other_ids.to_numpy()
-        found = [
-            (query, *hit)
-            for query, scores in zip(ids.to_pylist(), accumulate(mine, theirs))
-            for hit in best(scores, numbers, query, k)
-        ]
-        columns = list(zip(*found)) or [(), (), ()]
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
-
-    lists = pairs.groupBy("block", "other").applyInArrow(run, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        found = []
+        for at in range(0, len(mine), AT_ONCE):
+            some = mine[at : at + AT_ONCE]
+            for place, (query, vector, scores) in enumerate(zip(ids[at : at + AT_ONCE].to_pylist(), some, accumulate(some, theirs)), at):
+                same = np.flatnonzero(numbers == query)
+                own = same[(theirs[same] == vector).all(1)][:1]
+                found += [(place, query, *hit) for hit in best(np.delete(scores, own), np.delete(numbers, own), k)]
+        columns = list(zip(*found)) or [(), (), (), ()]
+        rows = pa.table([pa.array(c, pa.int64()) for c in columns], names=["place", "query_id", "vec_id", "score"])
+        return rows.append_column("block", pa.array([pair.column("block")[0].as_py()] * len(rows), pa.int32()))
+
+    lists = pairs.groupBy("block", "other").applyInArrow(run, "place long, query_id long, vec_id long, score long, block int")
+    order = Window.partitionBy("block", "place").orderBy(F.desc("score"), "vec_id")
     return (
         lists.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
     )

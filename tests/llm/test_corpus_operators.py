@@ -178,6 +178,17 @@ def test_top_k(spark):
     assert sorted(map(tuple, topk_search.top_k(queries, vectors, 5).collect())) == sorted(expected)
     assert len(topk_search.top_k(queries, vectors.filter("id < 3"), 5).filter("query_id = 0").collect()) == 2
     assert topk_search.top_k(queries.limit(0), vectors, 5).collect() == []
+    assert topk_search.top_k(queries, vectors.limit(0), 5).collect() == []
+
+
+def test_top_k_of_repeated_ids_and_empty_vectors(spark):
+    rows = [(50, [1.0, 0.0]), (50, [1.0, 0.0]), (50, [0.0, 1.0]), (1, [0.5, 0.25]), (2, [])]
+    vectors = topk_search.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 4)
+    found = topk_search.top_k(vectors.filter("id = 50"), vectors, 5).select("rank", "vec_id", "score").collect()
+    # Two equal queries see each other; the third sees both of them.
+    first = [(1, 50, 16), (2, 1, 8), (3, 2, 0), (4, 50, 0)]
+    third = [(1, 1, 4), (2, 2, 0), (3, 50, 0), (4, 50, 0)]
+    assert sorted(map(tuple, found)) == sorted(first + first + third)
 
 
 def test_pieces_equal_the_library(spark, docs, texts):
