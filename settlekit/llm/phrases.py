@@ -114,9 +114,11 @@ def has(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def phrase_counts(texts: DataFrame, length: int, known: np.ndarray, openings: np.ndarray | None, endings: np.ndarray | None) -> DataFrame:
-    """(w1, ..., n) of phrases of ``length`` words whose parts, one word shorter, are both ``known``.
+    """(w1, ..., n) of phrases of ``length`` words whose words, or pairs of words if there are more than two, are all ``known``.
 
-    With ``openings`` and ``endings`` the first part must be one of those, or the last part one of these.
+    With ``openings`` and ``endings`` the part without the last word must be one
+    of those, or the part without the first word one of these.  Nothing is asked
+    of the other part: it may be of no interest itself.
     """
     columns = names(length)
     schema = reduce(lambda s, c: s.add(c, "long"), [*columns, "n"], T.StructType())
@@ -132,10 +134,13 @@ def phrase_counts(texts: DataFrame, length: int, known: np.ndarray, openings: np
         for _, _, ids, pieces in read_words(batches):
             if len(ids) < length:
                 continue
-            parts = places(ids, length - 1)
-            wanted = has(known, parts)
-            wanted = wanted[:-1] & wanted[1:] & (pieces[: len(ids) - length + 1] == pieces[length - 1 :])
+            size_known = min(length - 1, 2)
+            frequent = has(known, places(ids, size_known))
+            wanted = pieces[: len(ids) - length + 1] == pieces[length - 1 :]
+            for i in range(length - size_known + 1):
+                wanted &= frequent[i : i + len(wanted)]
             if openings is not None:
+                parts = places(ids, length - 1)
                 wanted &= has(openings, parts[:-1]) | has(endings, parts[1:])
             at = np.flatnonzero(wanted)
             held.append(np.stack([ids[at + i] for i in range(length)], axis=1))
@@ -216,6 +221,7 @@ def phrases(
     counts[2] = materialize(phrase_counts(texts, 2, known, None, None).filter(F.col("n") >= least))
     lang_of = counts[1].select("w1", "lang")
     pairs = materialize(scored(counts, 2).join(lang_of, "w1"))
+    known = bitmap(counts[2], names(2))
 
     best = lambda order: Window.partitionBy("lang").orderBy(*order)
     by_score = [F.desc("score"), F.desc("a")]
@@ -229,7 +235,6 @@ def phrases(
         )
         for length in range(2, longest):
             openings, endings = (bitmap(side, names(length)) for side in extensible(counts, length, floors))
-            known = bitmap(counts[length], names(length))
             counts[length + 1] = materialize(phrase_counts(texts, length + 1, known, openings, endings).filter(F.col("n") >= least))
         parts = []
         for length in range(2, longest + 1):

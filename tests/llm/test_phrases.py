@@ -70,3 +70,12 @@ def test_chunks_and_empty_table(spark, monkeypatch, rows):
     assert phrases.phrases(docs.limit(0)).collect() == []
     monkeypatch.setattr(phrases, "CHUNK", 50)
     assert {tuple(r) for r in phrases.phrases(docs, least=8, top=10).collect()} == plain_phrases(rows, 4, 8, 10)
+
+
+def test_phrase_inside_one_that_goes_on_with_a_common_word(spark, monkeypatch):
+    """Made-up texts: 'alpha the omega' always goes on with 'and', and nothing else would extend 'the omega' that far."""
+    monkeypatch.setattr(phrases, "REACH", 2)
+    rows = [("en", "alpha the omega and.")] * 10 + [("en", f"the x{i} and y{i}") for i in range(300)]
+    rows += [("en", f"{a}{b} {b}{a}") for a in "pqrs" for b in "tuvw" for _ in range(10)]
+    docs = spark.createDataFrame([(i, t, l, i, "x") for i, (l, t) in enumerate(rows)], SCHEMA)
+    assert {tuple(r) for r in phrases.phrases(docs, least=8, top=5).collect()} == plain_phrases(rows, 4, 8, 5)
