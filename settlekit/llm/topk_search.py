@@ -1,10 +1,12 @@
 """Exact top-k search by exhaustive term-at-a-time accumulation.
 
 Vectors are rows of integer weights.  A block of queries meets a block of
-candidates in one task: for every term, the candidates' posting of that term is
-scattered, times the query's weight, into the query's dense row of scores; terms
-a query doesn't have are skipped.  Each block keeps its k best by partition
-selection, and the blocks' lists are merged.  No pair of rows ever leaves a task.
+candidates in one task: term after term, the candidates' postings are added, times
+the queries' weights, to dense rows of scores.  Some terms are added together, as one
+product of matrices; terms that no query has are skipped.  Scores are floating-point
+numbers where those hold every sum exactly, which is checked, and integers elsewhere.
+Each block keeps its k best, and the blocks' lists are merged.  No pair of rows ever
+leaves a task.
 """
 
 from __future__ import annotations
@@ -18,9 +20,13 @@ from settlekit.runtime import materialize
 
 # Vectors in a block.  Candidates are sent once for each block of queries, so those blocks are large.
 QUERIES = 8_192
-CANDIDATES = 4_096
-# Queries scored at a time; a task holds AT_ONCE * CANDIDATES scores of 8 bytes.
-AT_ONCE = 512
+CANDIDATES = 8_192
+# Queries scored at a time; a task holds AT_ONCE * CANDIDATES scores of at most 8 bytes.
+AT_ONCE = 256
+# Terms added to the scores at a time.
+TERMS = 64
+# A row of scores is cut into so many parts, whose highest scores tell how low the k-th best can be.
+PARTS = 256
 
 
 def integer_vectors(rows: DataFrame, scale: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -51,18 +57,33 @@ def each_of(count: int):
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
+def exact_type(queries: np.ndarray, candidates: np.ndarray) -> type:
+    """The fastest type of number that holds every sum of products of two such vectors exactly."""
+    longest = [np.sqrt((side.astype(float) ** 2).sum(1).max(initial=0)) for side in (queries, candidates)]
+    # No partial sum is larger than the product of the lengths; a little is left for their own rounding.
+    most = 1.001 * longest[0] * longest[1]
+    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+
+
 def accumulate(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Scores of all candidates for all queries, one term after another."""
-    scores = np.zeros((len(queries), len(candidates)), np.int64)
-    for posting, weights in zip(np.ascontiguousarray(candidates.T), queries.T):
-        having = np.flatnonzero(weights)
-        if len(having) == len(queries):
-            scores += weights[:, None] * posting
-        elif len(having):
-            scores[having] += weights[having, None] * posting
+    """Scores of all candidates for all queries, some terms after others; both hold a vector in each row."""
+    scores = np.zeros((len(queries), len(candidates)), queries.dtype)
+    having = np.flatnonzero(queries.any(0))
+    for at in range(0, len(having), TERMS):
+        terms = having[at : at + TERMS]
+        scores += queries[:, terms] @ candidates[:, terms].T
     return scores
 
 
+def lowest_wanted(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row a score that k or more of its scores reach."""
+    size = scores.shape[1] // PARTS
+    if not size or k > PARTS:
+        return scores.min(1, initial=0)
+    highest = scores[:, : size * PARTS].reshape(len(scores), size, PARTS).max(1)
+    return np.partition(highest, PARTS - k, 1)[:, PARTS - k]
+
+
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int]]:
     """The k best (id, score) of one query's scores, ties to smaller ids."""
     if len(scores) > k:
@@ -70,7 +91,7 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int]]:
         within = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
         scores, ids = scores[within], ids[within]
     order = np.lexsort((ids, -scores))[:k]
-    return list(zip(ids[order].tolist(), scores[order].tolist()))
+    return list(zip(ids[order].tolist(), scores[order].astype(np.int64).tolist()))
 
 
 def ragged(weights: pa.Array) -> np.ndarray:
@@ -79,7 +100,7 @@ def ragged(weights: pa.Array) -> np.ndarray:
     flat = weights.flatten().to_numpy()
     if (lengths == lengths[0]).all():
         return flat.reshape(len(lengths), lengths[0])
-    table = np.zeros((len(lengths), lengths.max()), np.int64)
+    table = np.zeros((len(lengths), lengths.max()), flat.dtype)
     table[np.repeat(np.arange(len(lengths)), lengths), np.concatenate([np.arange(n) for n in lengths])] = flat
     return table
 
@@ -94,8 +115,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     id repeats, each of its rows is a candidate, and a query with a ranking of
     its own.
     """
-    asked_blocks = max(1, -(-queries.count() // QUERIES))
-    held_blocks = max(1, -(-candidates.count() // CANDIDATES))
+    largest = F.max(F.array_max(F.transform("weights", lambda w: F.greatest(w, -1 - w)))).alias("largest")
+    (asked_rows, *sizes), (held_rows, *more) = (side.agg(F.count("*"), largest).first() for side in (queries, candidates))
+    asked_blocks, held_blocks = max(1, -(-asked_rows // QUERIES)), max(1, -(-held_rows // CANDIDATES))
+    # Vectors travel in the smallest integers that hold them.
+    most = max(size or 0 for size in sizes + more)
+    kind = "short" if most < 2**15 else "int" if most < 2**31 else "long"
+    queries, candidates = (side.withColumn("weights", F.col("weights").cast(f"array<{kind}>")) for side in (queries, candidates))
     asked, held = materialize(blocks(queries, asked_blocks)), materialize(blocks(candidates, held_blocks))
     # Every pair of blocks is one small unit of work with a key of its own, so no task gets much more than another.
     pairs = asked.withColumn("other", each_of(held_blocks)).join(
@@ -113,13 +139,20 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         width = max(mine.shape[1], theirs.shape[1])
         mine, theirs = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (mine, theirs))
         numbers = other_ids.to_numpy()
+        exact = exact_type(mine, theirs)
+        mine, theirs = mine.astype(exact), theirs.astype(exact)
         found = []
         for at in range(0, len(mine), AT_ONCE):
             some = mine[at : at + AT_ONCE]
-            for place, (query, vector, scores) in enumerate(zip(ids[at : at + AT_ONCE].to_pylist(), some, accumulate(some, theirs)), at):
-                same = np.flatnonzero(numbers == query)
-                own = same[(theirs[same] == vector).all(1)][:1]
-                found += [(place, query, *hit) for hit in best(np.delete(scores, own), np.delete(numbers, own), k)]
+            scores = accumulate(some, theirs)
+            # One more than k, since a query's own row may be among them.
+            wanted = scores >= lowest_wanted(scores, k + 1)[:, None]
+            for place, (query, vector, row, hits) in enumerate(zip(ids[at : at + AT_ONCE].to_pylist(), some, scores, wanted), at):
+                hits = np.flatnonzero(hits)
+                same = np.flatnonzero(numbers[hits] == query)
+                own = same[(theirs[hits[same]] == vector).all(1)][:1]
+                hits = np.delete(hits, own) if len(own) else hits
+                found += [(place, query, *hit) for hit in best(row[hits], numbers[hits], k)]
         columns = list(zip(*found)) or [(), (), (), ()]
         rows = pa.table([pa.array(c, pa.int64()) for c in columns], names=["place", "query_id", "vec_id", "score"])
         return rows.append_column("block", pa.array([pair.column("block")[0].as_py()] * len(rows), pa.int32()))
