@@ -31,6 +31,12 @@ from settlekit.functions.money import signed_amount
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 W = "decimal(28,2)"
 
+# A micro-batch takes files of about this many bytes together, or one larger file, so that its fixed cost is paid
+# per amount of data and not per file.
+BATCH_BYTES = 256 << 20
+# Legs of one posting date are written by at most this many tasks, each into one file.
+FILES_PER_DATE = 8
+
 
 def file_glob(path: str) -> str:
     """A glob that matches exactly the files a stream should read at ``path``.
@@ -41,6 +47,11 @@ def file_glob(path: str) -> str:
     return path + "*" if path.endswith(".parquet") else path
 
 
+def ledger_files(spark: SparkSession, source: str, batch_bytes: int) -> DataFrame:
+    """Legs of the files that arrive at ``source``, as a stream."""
+    return spark.readStream.schema(schemas.LEDGER).option("maxBytesPerTrigger", batch_bytes).parquet(file_glob(source))
+
+
 def counted_legs(stream: DataFrame, accounts: DataFrame) -> DataFrame:
     """Legs that count: time and amount present, direction exactly NC or ND, known account."""
     ids = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
@@ -92,7 +103,7 @@ def new_legs(batch: DataFrame, stored: DataFrame | None, batch_id: int) -> DataF
     fresh = batch.dropDuplicates(LEDGER_COLUMNS).withColumn("posting_date", F.to_date("created_at"))
     if stored is None:
         return fresh
-    dates = [r[0] for r in fresh.select("posting_date").distinct().collect()]
+    dates = [r[0] for r in batch.select(F.to_date("created_at")).distinct().collect()]
     if not dates:
         return fresh
     earlier = stored.where((F.col("batch_id") < batch_id) & F.col("posting_date").isin(dates))
@@ -118,14 +129,11 @@ def start_ledger_stream(
     source: str,
     accounts: DataFrame,
     out_dir: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     available_now: bool = True,
 ):
     """Start the ingest stream over ``source``; returns the StreamingQuery."""
-    stream = spark.readStream.schema(schemas.LEDGER).option("maxFilesPerTrigger", files_per_batch).parquet(
-        file_glob(source)
-    )
-    counted = counted_legs(stream, accounts)
+    counted = counted_legs(ledger_files(spark, source, batch_bytes), accounts)
     legs_dir = os.path.join(out_dir, "legs")
     totals_dir = os.path.join(out_dir, "totals")
 
@@ -133,6 +141,7 @@ def start_ledger_stream(
         fresh = new_legs(batch, _read_or_none(spark, legs_dir), batch_id)
         (
             fresh.withColumn("batch_id", F.lit(batch_id))
+            .repartition("posting_date", F.pmod(F.xxhash64("document_id"), F.lit(FILES_PER_DATE)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id", "posting_date")
@@ -166,10 +175,10 @@ def current_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_ledger_ingest(
-    spark: SparkSession, source: str, accounts: DataFrame, out_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, accounts: DataFrame, out_dir: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Run the ingest stream until the source is drained and return the per-account totals."""
-    query = start_ledger_stream(spark, source, accounts, out_dir, files_per_batch)
+    query = start_ledger_stream(spark, source, accounts, out_dir, batch_bytes)
     query.awaitTermination()
     return current_totals(spark, out_dir)
 
