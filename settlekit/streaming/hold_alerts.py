@@ -1,102 +1,84 @@
 """Alerts for funds that stay held too long, kept current while ledger legs stream in.
 
-Streaming state holds the few legs of each hold, so a leg that is delivered again
-changes nothing, and legs may arrive in any order.  Every micro-batch writes the
-new standing of the holds it touched, and the latest posting time it saw, to a log
-keyed by batch id; a batch replayed after a restart overwrites what its first
-attempt wrote.  An alert is a hold whose last standing is not fully released and
-whose deadline the ledger has reached.  So the passing of time raises it, and a
-release in time withdraws it, even if it arrives after the alert.
+Streaming state holds the few distinct legs of each hold, so a leg that is delivered
+again changes nothing, and legs may arrive in any order.  All other legs only tell the
+time and share one row of state.  Every micro-batch writes the new standing of the
+holds it touched, and the latest posting time it saw, to a log keyed by batch id; a
+batch replayed after a restart overwrites what its first attempt wrote.  An alert is a
+hold whose last standing is not fully released and whose deadline the ledger has
+reached.  So the passing of time raises it, and a release in time withdraws it, even
+if it arrives after the alert.
 """
 
 from __future__ import annotations
 
-import json
 import os
-from collections.abc import Iterator
-from datetime import datetime, timedelta
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settlekit.operators.balances import HOLD_KEY, HOLDS, LEDGER_COLUMNS, W
-from settlekit.schemas import LEDGER
-from settlekit.streaming.ledger_stream import file_glob
+from settlekit.streaming.ledger_stream import BATCH_BYTES, ledger_files
 
-# Rows of this kind carry the latest posting time instead of a hold; they are spread over so many keys.
-CLOCK, CLOCKS = "CLOCK", 64
-LEGS = "account_id long, document_id string, hold_kind string, leg long, holds boolean, cents long, created_at string"
-STANDING = "account_id long, document_id string, hold_kind string, held_since string, deadline string, held long, released long"
+STANDING = (
+    "account_id long, document_id string, hold_kind string, latest timestamp_ntz, held_since timestamp_ntz,"
+    " deadline timestamp_ntz, held decimal(28,2), released decimal(28,2)"
+)
 
 
-def _leg_rows(stream: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Holding and releasing legs of known accounts, and a row with the latest time for each Arrow batch of legs."""
+def _holds(stream: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Distinct holding and releasing legs of each hold of a known account; one row without a key for all other legs."""
     ids = accounts.select("account_id").where("account_id IS NOT NULL").distinct().withColumn("known", F.lit(True))
     types = [code for pair in HOLDS.values() for code in pair]
-    rows = stream.where("created_at IS NOT NULL").join(ids, "account_id", "left").select(
-        "account_id",
-        "document_id",
-        F.when(F.col("leg_type").isin(*HOLDS["RESERVE"]), "RESERVE").otherwise("FREEZE").alias("hold_kind"),
+    kept = F.col("known") & F.col("leg_type").isin(types)
+    kind = F.when(F.col("leg_type").isin(*HOLDS["RESERVE"]), "RESERVE").otherwise("FREEZE")
+    leg = F.struct(
         F.xxhash64(F.to_json(F.struct(*LEDGER_COLUMNS))).alias("leg"),
         F.col("leg_type").isin([pair[0] for pair in HOLDS.values()]).alias("holds"),
-        (F.coalesce("amount", F.lit(0)) * 100).cast("long").alias("cents"),
-        F.col("created_at").cast("string").alias("created_at"),
-        (F.col("known") & F.col("leg_type").isin(types)).alias("kept"),
+        F.coalesce("amount", F.lit(0)).cast(W).alias("amount"),
+        "created_at",
+    )
+    return (
+        stream.where("created_at IS NOT NULL")
+        .join(ids, "account_id", "left")
+        .select(
+            F.when(kept, F.col("account_id")).alias("account_id"),
+            F.when(kept, F.col("document_id")).alias("document_id"),
+            F.when(kept, kind).alias("hold_kind"),
+            F.when(kept, leg).alias("leg"),
+            "created_at",
+        )
+        .groupBy(*HOLD_KEY)
+        .agg(F.max("created_at").alias("latest"), F.collect_set("leg").alias("legs"))
     )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        clock = str(TaskContext.get().partitionId() % CLOCKS)
-        for batch in batches:
-            legs = batch.filter(pc.fill_null(batch.column("kept"), False)).drop_columns(["kept"])
-            yield legs
-            if len(batch):
-                latest = pc.max(batch.column("created_at")).as_py()
-                yield pa.RecordBatch.from_pylist([{"document_id": clock, "hold_kind": CLOCK, "created_at": latest}], schema=legs.schema)
-
-    return rows.mapInArrow(run, LEGS)
-
-
-def _standing(days: int):
-    """A function that adds new legs to a hold's state and returns its standing."""
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        legs = json.loads(state.get[0]) if state.exists else {}
-        for frame in frames:
-            if key[2] == CLOCK:
-                legs = {"": [None, 0, max([*frame["created_at"], *(leg[2] for leg in legs.values())])]}
-            else:
-                legs |= {str(leg): row for leg, *row in zip(frame["leg"], frame["holds"].tolist(), frame["cents"].tolist(), frame["created_at"])}
-        state.update((json.dumps(legs),))
-        times = [datetime.fromisoformat(t) for _, _, t in legs.values()]
-        since = min((t for t, (holds, _, _) in zip(times, legs.values()) if holds is not False), default=None)
-        if since is None:
-            return
-        deadline = since + timedelta(days=days)
-        total = lambda side: sum(cents for t, (holds, cents, _) in zip(times, legs.values()) if holds is side and t <= deadline)
-        yield pd.DataFrame([(*key, str(since), str(deadline), total(True), total(False))], columns=[f.split()[0] for f in STANDING.split(", ")])
 
-    return update
+def _standings(holds: DataFrame, days: int) -> DataFrame:
+    """What each hold amounted to at its deadline, ``days`` after its first holding leg."""
+    since = F.array_min(F.transform(F.filter("legs", lambda leg: leg.holds), lambda leg: leg.created_at))
+    total = lambda side: F.aggregate(
+        F.filter("legs", lambda leg: (leg.holds == side) & (leg.created_at <= F.col("deadline"))),
+        F.lit(0).cast(W),
+        lambda total, leg: (total + leg.amount).cast(W),
+    )
+    return (
+        holds.withColumn("held_since", since)
+        .withColumn("deadline", F.col("held_since") + F.expr(f"INTERVAL {int(days) * 24} HOURS"))
+        .select(*HOLD_KEY, "latest", "held_since", "deadline", total(True).alias("held"), total(False).alias("released"))
+    )
 
 
 def start_hold_alerts(
-    spark: SparkSession, source: str, accounts: DataFrame, out_dir: str, days: int = 30, files_per_batch: int = 1, available_now: bool = True
+    spark: SparkSession, source: str, accounts: DataFrame, out_dir: str, days: int = 30, batch_bytes: int = BATCH_BYTES, available_now: bool = True
 ):
     """Start the alert stream over ``source``; returns the StreamingQuery."""
-    stream = spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch).parquet(file_glob(source))
-    standings = _leg_rows(stream, accounts).groupBy(*HOLD_KEY).applyInPandasWithState(
-        _standing(days), STANDING, "legs string", "update", GroupStateTimeout.NoTimeout
-    )
+    holds = _holds(ledger_files(spark, source, batch_bytes), accounts)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, "standings", f"batch_id={batch_id}"))
+        _standings(batch, days).write.mode("overwrite").parquet(os.path.join(out_dir, "standings", f"batch_id={batch_id}"))
 
-    writer = standings.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+    writer = holds.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -107,30 +89,21 @@ def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
         log = spark.read.parquet(os.path.join(out_dir, "standings"))
     except AnalysisException:
         log = spark.createDataFrame([], f"{STANDING}, batch_id int")
-    time = lambda c: F.col(c).cast("timestamp_ntz").alias(c)
-    amount = lambda cents: (cents.cast("decimal(28,0)") / 100).cast(W)
-    clock = log.where(F.col("hold_kind") == CLOCK).agg(F.max(time("held_since")).alias("clock"))
-    last = log.where(F.col("hold_kind") != CLOCK).groupBy(*HOLD_KEY).agg(
-        F.max_by(F.struct(time("held_since"), time("deadline"), "held", "released"), "batch_id").alias("last")
+    clock = log.agg(F.max("latest").alias("clock"))
+    last = log.where(F.col("held_since").isNotNull()).groupBy(*HOLD_KEY).agg(
+        F.max_by(F.struct("held_since", "deadline", "held", "released"), "batch_id").alias("last")
     )
     return (
         last.select(*HOLD_KEY, "last.*")
         .where("held > released")
         .join(clock, F.col("deadline") <= F.col("clock"))
-        .select(
-            *HOLD_KEY,
-            "held_since",
-            "deadline",
-            amount(F.col("held")).alias("held"),
-            amount(F.col("released")).alias("released"),
-            amount(F.col("held") - F.col("released")).alias("outstanding"),
-        )
+        .select(*HOLD_KEY, "held_since", "deadline", "held", "released", (F.col("held") - F.col("released")).cast(W).alias("outstanding"))
     )
 
 
-def stream_hold_alerts(spark: SparkSession, source: str, accounts: DataFrame, out_dir: str, days: int = 30, files_per_batch: int = 1) -> DataFrame:
+def stream_hold_alerts(spark: SparkSession, source: str, accounts: DataFrame, out_dir: str, days: int = 30, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Run the alert stream until the source is drained and return the standing alerts."""
-    start_hold_alerts(spark, source, accounts, out_dir, days, files_per_batch).awaitTermination()
+    start_hold_alerts(spark, source, accounts, out_dir, days, batch_bytes).awaitTermination()
     return current_alerts(spark, out_dir)
 
 
