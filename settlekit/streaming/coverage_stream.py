@@ -22,7 +22,7 @@ from settlekit.functions.money import signed_amount
 from settlekit.operators.payouts import PAYOUT_COVERAGE_CHECK_SQL, payout_coverage
 from settlekit.runtime import passing
 from settlekit.schemas import LEDGER
-from settlekit.streaming.ledger_stream import file_glob
+from settlekit.streaming.ledger_stream import BATCH_BYTES, ledger_files
 
 ACCOUNT_BUCKETS = 64
 
@@ -50,13 +50,12 @@ def start_coverage_stream(
     accounts: DataFrame,
     payout_orders: DataFrame,
     out_dir: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     available_now: bool = True,
 ):
     """Start the coverage stream over ``source``; returns the StreamingQuery."""
     ids = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
-    stream = spark.readStream.schema(LEDGER).option("maxFilesPerTrigger", files_per_batch).parquet(file_glob(source))
-    legs = coverage_legs(stream.join(ids, "account_id", "left_semi"))
+    legs = coverage_legs(ledger_files(spark, source, batch_bytes).join(ids, "account_id", "left_semi"))
     legs_dir = os.path.join(out_dir, "legs")
     results_dir = os.path.join(out_dir, "results")
 
@@ -79,7 +78,9 @@ def start_coverage_stream(
         with passing(spark):
             coverage = payout_coverage(stored, payout_orders).withColumn("account_bucket", account_bucket(F.col("account_id")))
             (
-                coverage.unionByName(marks, allowMissingColumns=True).write.mode("overwrite")
+                coverage.unionByName(marks, allowMissingColumns=True)
+                .repartition("account_bucket")
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("account_bucket")
                 .parquet(results_dir)
@@ -109,10 +110,10 @@ def stream_payout_coverage(
     accounts: DataFrame,
     payout_orders: DataFrame,
     out_dir: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Run the coverage stream until the source is drained and return the results table."""
-    query = start_coverage_stream(spark, source, accounts, payout_orders, out_dir, files_per_batch)
+    query = start_coverage_stream(spark, source, accounts, payout_orders, out_dir, batch_bytes)
     query.awaitTermination()
     return current_coverage(spark, payout_orders, out_dir)
 

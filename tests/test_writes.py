@@ -277,3 +277,17 @@ def test_hold_alerts_survive_restarts_and_go_with_a_late_release(spark, scratch_
     assert arrive(("c", "SALES", 1, 30)) == [("a", 10.0)]
     assert arrive(*held, ("c", "SALES", 1, 90)) == [("a", 10.0), ("b", 15.0)]
     assert arrive(("a", "RELEASE_RESERVE_FUND", 10, 30), ("b", "RELEASE_RESERVE_FUND", 15, 32)) == [("b", 15.0)]
+
+
+def test_many_small_files_are_one_micro_batch(spark, scratch_dir):
+    """Made-up legs in nine files; the legs of a date end up in few files again."""
+    source, accounts = os.path.join(scratch_dir, "ledger.parquet"), spark.createDataFrame([(1, "A", "BRL")], schemas.ACCOUNTS)
+    rows = [(1, f"d{i}", "ORDER", "RESERVE_FUND", "NC", "5.00", f"2024-0{1 + i % 3}-02 00:00:00") for i in range(90)]
+    _ledger(spark, rows).repartition(9).write.parquet(source)
+    orders = spark.createDataFrame([], schemas.TABLES["payout_orders"])
+    runs = {"ingest": (stream_ledger_ingest, ()), "coverage": (stream_payout_coverage, (orders,)), "alerts": (hold_alerts.stream_hold_alerts, ())}
+    found = {name: run(spark, source, accounts, *more, os.path.join(scratch_dir, name)).count() for name, (run, more) in runs.items()}
+    assert found == {"ingest": 1, "coverage": 0, "alerts": 30}
+    for name in runs:
+        assert len(glob.glob(os.path.join(scratch_dir, name, "checkpoint", "commits", "[0-9]*"))) == 1
+    assert len(glob.glob(os.path.join(scratch_dir, "ingest", "legs", "*", "*", "*.parquet"))) <= 3 * 8
