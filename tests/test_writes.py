@@ -4,6 +4,7 @@ import csv
 import glob
 import os
 import shutil
+import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -291,3 +292,17 @@ def test_many_small_files_are_one_micro_batch(spark, scratch_dir):
     for name in runs:
         assert len(glob.glob(os.path.join(scratch_dir, name, "checkpoint", "commits", "[0-9]*"))) == 1
     assert len(glob.glob(os.path.join(scratch_dir, "ingest", "legs", "*", "*", "*.parquet"))) <= 3 * 8
+
+
+def test_intermediate_tables_take_little_room(spark):
+    """Made-up documents: the written table is smaller than with the session's usual compression."""
+    from settlekit.runtime import materialize
+
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id", "concat('order ', id * 7919 % 50000, ' of the customer') AS text")
+    stored = materialize(rows)
+    assert stored.count() == 50_000
+    folder = tempfile.mkdtemp(prefix="settlekit-case-")
+    rows.write.parquet(os.path.join(folder, "usual"))
+    size = lambda paths: sum(os.path.getsize(path) for path in paths)
+    written = [path.removeprefix("file://") for path in stored.inputFiles()]
+    assert size(written) < 0.8 * size(glob.glob(os.path.join(folder, "usual", "*.parquet")))
