@@ -8,14 +8,17 @@ import tempfile
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
 from conftest import data_dir
 from golden import PERIOD, GOLDEN_LEGS, GoldenTables
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from settlekit import schemas
 from settlekit.functions.money import signed_amount
 from settlekit.operators.lines import StatementInputs
 from settlekit.operators.payouts import payout_coverage
+from settlekit.operators.statement import REPORT_COLUMNS
 from settlekit.plans import reports
 from settlekit.plans.export import batch_export
 from settlekit.plans.ingest import ledger_ingest
@@ -306,3 +309,19 @@ def test_intermediate_tables_take_little_room(spark):
     size = lambda paths: sum(os.path.getsize(path) for path in paths)
     written = [path.removeprefix("file://") for path in stored.inputFiles()]
     assert size(written) < 0.8 * size(glob.glob(os.path.join(folder, "usual", "*.parquet")))
+
+
+def test_batch_export_names_files_and_folders_without_a_commit_for_each(spark, scratch_dir):
+    # Made-up lines: a file stem with characters that folder names can't hold, padded, quoted and missing text.
+    rows = [(1, 1, "A/B=1%_0", n, text) for n, text in enumerate(['  x', 'say "a,b"', None, ""], 1)] + [(1, 2, "A_0", 1, "y")]
+    report = spark.createDataFrame(rows, "ledger_account_id long, batch_seq long, file_stem string, line_in_batch int, description string")
+    report = report.select("*", *[F.lit("").alias(c) for c in REPORT_COLUMNS if c != "description"])
+    out = os.path.join(scratch_dir, "named")
+    files = batch_export(report, out).collect()
+    assert sorted(tuple(f) for f in files) == [(1, 1, "A/B=1%_0", "batch.csv", 4), (1, 2, "A_0", "batch.csv", 1)]
+    (path,) = glob.glob(os.path.join(out, "ledger_account_id=1", "batch_seq=1", "*", "batch.csv"))
+    with open(path, newline="") as fh:
+        assert [r["description"] for r in csv.DictReader(fh, escapechar="\\", doublequote=False)] == ["  x", 'say "a,b"', "", ""]
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    with pytest.raises(AnalysisException):
+        batch_export(report, out)
