@@ -18,11 +18,13 @@ from settlekit.operators.ordered import running_sums, time_bucket
 def union_lines(inputs: StatementInputs) -> DataFrame:
     """Distinct union of the eight builders over the full internal line.
 
-    One ``distinct`` over all columns absorbs join fan-out; it runs before
-    hidden payer fields are dropped, so lines differing only there stay apart.
+    ``distinct`` over all columns absorbs join fan-out; it runs before hidden
+    payer fields are dropped, so lines differing only there stay apart.  No two
+    builders share an ``operation_type``, so each builder's lines are made
+    distinct where its last join left them, without another shuffle.
     """
-    parts = [build(inputs) for build in BUILDERS]
-    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    parts = [build(inputs).distinct() for build in BUILDERS]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def line_order(prefix: str = "") -> list[Column]:
