@@ -128,27 +128,33 @@ def payer_document_typos(transactions: DataFrame, sales_orders: DataFrame) -> Da
 
     Documents meet through an index of what is left when one character is taken
     out: a replaced character leaves the same at the same place, and a deleted one
-    leaves the other document.  No two documents are compared otherwise.
+    leaves the other document, which is in the index whole, at place 0.  The index
+    holds hashes of what is left, so documents that meet are compared for certain.
     """
     payers = payer_profile(transactions, sales_orders).select(F.trim("payer_document").alias("document"), F.lower(F.trim("payer_email")).alias("email"))
     payers = materialize(payers.where("document <> ''").groupBy("document", "email").agg(F.count("*").alias("n")))
     documents = materialize(payers.groupBy("document").agg(F.sum("n").alias("n")))
-    rest = F.expr("transform(sequence(1, length(document)), i -> struct(i AS place, concat(left(document, i - 1), substring(document, i + 1)) AS rest))")
-    shortened = documents.select("document", F.explode(rest).alias("cut")).select("document", "cut.*")
-    replaced = shortened.alias("a").join(shortened.alias("b"), ["place", "rest"]).where("a.document < b.document").select("a.document", F.col("b.document").alias("other"))
-    deleted = shortened.select("document", F.col("rest").alias("other")).distinct().join(documents.select(F.col("document").alias("other")), "other", "left_semi")
-    pairs = replaced.unionByName(deleted).select(F.least("document", "other").alias("document_a"), F.greatest("document", "other").alias("document_b")).distinct()
-    pairs = materialize(pairs)
-    side = lambda name: documents.select(F.col("document").alias(f"document_{name}"), F.col("n").alias(f"transactions_{name}"))
+    rest = lambda document, place: f"concat(left({document}, {place} - 1), substring({document}, {place} + 1))"
+    places = documents.select("document", "n", F.explode(F.expr("sequence(0, length(document))")).alias("place"))
+    index = places.withColumn("left_over", F.expr(f"xxhash64(CASE WHEN place = 0 THEN document ELSE {rest('document', 'place')} END)"))
+    replaced = f"a.place = b.place AND a.document < b.document AND {rest('a.document', 'a.place')} = {rest('b.document', 'b.place')}"
+    # Of equal characters in a row only the first is taken out, since the others leave the same.
+    first_of_run = "(a.place = 1 OR substring(a.document, a.place, 1) <> substring(a.document, a.place - 1, 1))"
+    deleted = f"a.place > 0 AND b.place = 0 AND {first_of_run} AND {rest('a.document', 'a.place')} = b.document"
+    met = index.alias("a").join(index.alias("b"), F.expr(f"a.left_over = b.left_over AND (({replaced}) OR ({deleted}))"))
+    ends = [F.struct(F.col(f"{side}.document").alias("document"), F.col(f"{side}.n").alias("n")) for side in "ab"]
+    pairs = met.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    pairs = materialize(
+        pairs.select(
+            F.col("a.document").alias("document_a"), F.col("b.document").alias("document_b"),
+            F.col("a.n").alias("transactions_a"), F.col("b.n").alias("transactions_b"),
+        )
+    )
     emails = lambda name: payers.where("email <> ''").select(F.col("document").alias(f"document_{name}"), "email")
-    shared = pairs.join(emails("a"), "document_a").join(emails("b"), ["document_b", "email"]).select("document_a", "document_b").distinct()
+    named = pairs.select("document_a", "document_b")
+    shared = named.join(emails("a"), "document_a").join(emails("b"), ["document_b", "email"]).select("document_a", "document_b").distinct()
     shared = shared.withColumn("same_email", F.lit(True))
-    return (
-        pairs.join(side("a"), "document_a")
-        .join(side("b"), "document_b")
-        .join(shared, ["document_a", "document_b"], "left")
-        .select("document_a", "document_b", "transactions_a", "transactions_b", F.coalesce("same_email", F.lit(False)).alias("same_email"))
-    )
+    return pairs.join(shared, ["document_a", "document_b"], "left").withColumn("same_email", F.coalesce("same_email", F.lit(False)))
 
 
 # Sales with unusual fees.
