@@ -1,12 +1,33 @@
 """How far rows travel: wide rows are shuffled once, and only with the columns that a result needs."""
 
+import pytest
+from golden import PERIOD, GoldenTables
+
 from settlekit.operators import reviews
+from settlekit.operators.lines import StatementInputs, sale_and_refund_lines
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins of small test tables planned as those of large ones."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name in names:
+        spark.conf.unset(name)
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sale_data_stays_dealt_out_by_transaction(spark, no_broadcasts):
+    plan = _plan(sale_and_refund_lines(StatementInputs(GoldenTables(spark), *PERIOD)))
+    assert "hashpartitioning(transaction_id" in plan
+    assert "hashpartitioning(account_id" not in plan
+
+
 def test_payer_documents_meet_once(spark):
     # Made up for the test: a run of equal digits, one digit less, and one digit replaced.
     rows = [("T1", 1, "1112", "a@example.com"), ("T2", 2, "112", "A@example.com "), ("T3", 3, "1113", None), ("T4", 4, "1113", None)]
