@@ -3,7 +3,7 @@
 import pytest
 from golden import PERIOD, GoldenTables
 
-from settlekit.operators import reviews
+from settlekit.operators import reviews, statement
 from settlekit.operators.lines import StatementInputs, sale_and_refund_lines
 
 
@@ -28,6 +28,12 @@ def test_sale_data_stays_dealt_out_by_transaction(spark, no_broadcasts):
     assert "hashpartitioning(account_id" not in plan
 
 
+def test_statement_orders_lines_without_moving_hidden_columns(spark):
+    plan = _plan(statement.account_statement(StatementInputs(GoldenTables(spark), *PERIOD)))
+    assert "transaction_id" in plan
+    assert "payer_email" not in plan
+
+
 def test_payer_documents_meet_once(spark):
     # Made up for the test: a run of equal digits, one digit less, and one digit replaced.
     rows = [("T1", 1, "1112", "a@example.com"), ("T2", 2, "112", "A@example.com "), ("T3", 3, "1113", None), ("T4", 4, "1113", None)]
