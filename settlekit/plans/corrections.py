@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit import schemas
+from settlekit.llm.id_filter import id_bitmap, maybe_in, maybe_marked
 from settlekit.operators.lines import StatementInputs
 from settlekit.operators.statement import report_layout, union_lines
 from settlekit.plans.ingest import expand_copies
-from settlekit.plans.refresh import TablesView
+from settlekit.plans.refresh import TablesView, with_sales_of
 from settlekit.runtime import materialize
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
@@ -46,9 +47,27 @@ def ledger_corrections(ledger: DataFrame, leg_changes: DataFrame, out_dir: str)
     return spark.read.schema(schemas.LEDGER).parquet(corrected)
 
 
-def shown_lines(tables, ledger: DataFrame, start: str | datetime, end: str | datetime) -> DataFrame:
+def legs_near_changes(ledger: DataFrame, leg_changes: DataFrame) -> DataFrame:
+    """All legs that have a part in lines which corrections may change, and few others.
+
+    A line of a transaction or document comes from the legs that name it and
+    from the other legs of their documents.  So a correction reaches what the
+    legs of its document name, and those lines need every document that names
+    them too.
+    """
+    named = F.coalesce("related_transaction_id", "document_id")
+    ids = lambda legs: legs.select(F.explode(F.array("document_id", named)).alias("id"))
+    reached = ids(leg_changes).unionAll(ids(maybe_in(ledger, "document_id", leg_changes.select("document_id"))))
+    bitmap = id_bitmap(reached)
+    documents = maybe_marked(ledger.withColumn("named", named), "named", bitmap).select("document_id")
+    # A leg without a document counts for what it names.
+    own = ledger.withColumn("own", F.coalesce("document_id", "related_transaction_id"))
+    return maybe_in(own, "own", reached.unionAll(documents)).drop("own")
+
+
+def shown_lines(tables, start: str | datetime, end: str | datetime) -> DataFrame:
     """Statement lines as the report shows them, with their month and their net as a number."""
-    lines = union_lines(StatementInputs(TablesView(tables, ledger=ledger), start, end)).withColumns(
+    lines = union_lines(StatementInputs(tables, start, end)).withColumns(
         {"month": F.trunc(F.to_date("operation_time"), "month"), "net": F.coalesce(F.col("net_amount"), F.lit(0)).cast(W)}
     )
     text = report_layout(lines, keep=["ledger_account_id", "month", "net"])
@@ -60,17 +79,16 @@ def shown_lines(tables, ledger: DataFrame, start: str | datetime, end: str | dat
 def statement_changes(tables, start: str | datetime, end: str | datetime) -> DataFrame:
     """Statement lines that corrections to the ledger add, remove or change, by account, month, operation and transaction.
 
-    The statement before the corrections is compared with the one after them.  A
-    line depends on its own account's legs alone, so both are built only for
-    accounts with corrections.  A line that moves to another month is removed
-    there and added here.
+    The statement before the corrections is compared with the one after them.
+    Both are built only from legs near a correction: all other lines are equal.
+    A line that moves to another month is removed there and added here.
     """
-    touched = tables.leg_changes.select("account_id").distinct()
-    before = tables.ledger.join(touched, "account_id", "left_semi")
-    after = expand_copies(leg_balance(before, tables.leg_changes), "copies")
+    before = materialize(legs_near_changes(tables.ledger, tables.leg_changes))
+    after = materialize(expand_copies(leg_balance(before, tables.leg_changes), "copies"))
+    sales = with_sales_of(tables, before, before.unionByName(after))
     count = lambda name: F.sum(name).cast("long")
     sides = [
-        shown_lines(tables, materialize(ledger), start, end).withColumns({"before": F.lit(1 - new), "after": F.lit(new)})
+        shown_lines(TablesView(sales, ledger=ledger), start, end).withColumns({"before": F.lit(1 - new), "after": F.lit(new)})
         for new, ledger in enumerate((before, after))
     ]
     each = sides[0].unionByName(sides[1]).groupBy(*CHANGE_KEY, "net", "shown").agg(count("before").alias("before"), count("after").alias("after"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlekit import schemas
+from settlekit.llm.id_filter import id_bitmap, maybe_in, maybe_marked
 from settlekit.operators.legs import known_accounts
 from settlekit.operators.lines import StatementInputs
 from settlekit.operators.statement import account_statement
@@ -46,6 +47,21 @@ class TablesView:
         return getattr(self._base, name)
 
 
+def with_sales_of(tables, ledger: DataFrame, legs: DataFrame) -> TablesView:
+    """``tables`` with this ledger, and without most sale data that none of ``legs`` names.
+
+    A statement of few legs needs few transactions, orders and cards; the others go before joins shuffle them.
+    """
+    named = id_bitmap(legs.select(F.coalesce("related_transaction_id", "document_id")))
+    of_legs = {
+        name: maybe_marked(getattr(tables, name), "transaction_id", named)
+        for name in ("transactions", "transaction_extras", "transaction_cards")
+    }
+    orders = maybe_in(tables.sales_orders, "order_id", of_legs["transactions"].select("order_id"))
+    cards = maybe_in(tables.cards, "card_id", of_legs["transaction_cards"].select("card_id"))
+    return TablesView(tables, ledger=ledger, sales_orders=orders, cards=cards, **of_legs)
+
+
 def _bucket(account: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(account), F.lit(ACCOUNT_BUCKETS)).cast("int")
 

@@ -2,9 +2,13 @@
 
 import pytest
 from golden import PERIOD, GoldenTables
+from pyspark.sql import functions as F
 
+from settlekit import schemas
 from settlekit.operators import reviews, statement
 from settlekit.operators.lines import StatementInputs, sale_and_refund_lines
+from settlekit.plans import corrections
+from settlekit.plans.refresh import with_sales_of
 
 
 @pytest.fixture()
@@ -49,3 +53,27 @@ def test_payer_documents_meet_once(spark):
     # Pairs know their counts: no table but theirs and the e-mail addresses is read again.
     assert _plan(found).count("FileScan") == 4
     assert sorted(tuple(r) for r in found.collect()) == [("1112", "1113", 1, 2, False), ("1112", "112", 1, 1, True)]
+
+
+def _legs(spark, names):
+    """Made-up legs of one account: (document, related transaction)."""
+    rows = spark.createDataFrame(names, "document_id string, related_transaction_id string")
+    others = [f.name for f in schemas.LEDGER.fields if f.name not in rows.columns]
+    kinds = {f.name: f.dataType for f in schemas.LEDGER.fields}
+    return rows.select("*", *[F.lit(None).cast(kinds[c]).alias(c) for c in others]).select(*kinds)
+
+
+def test_only_legs_near_a_correction_are_compared(spark):
+    # D1 is corrected and names T1, which D2 and a leg without a document name too; all legs of D2 count, those of D3 don't.
+    near = [("D1", None), ("D1", "T1"), ("D2", "T1"), ("D2", "T2"), (None, "T1"), ("T1", None)]
+    ledger = _legs(spark, [*near, ("D3", None), ("D4", "T3"), (None, "T3")])
+    found = corrections.legs_near_changes(ledger, _legs(spark, [("D1", None)])).select("document_id", "related_transaction_id")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, near))
+
+
+def test_a_statement_of_few_legs_reads_only_their_sales(spark):
+    tables = GoldenTables(spark)
+    needed = with_sales_of(tables, tables.ledger, tables.ledger.where("document_id = 'T2'"))
+    assert [r.transaction_id for r in needed.transactions.collect()] == ["T2"]
+    assert [r.transaction_id for r in needed.transaction_cards.collect()] == ["T2"]
+    assert (needed.transaction_extras.count(), needed.sales_orders.count(), needed.cards.count()) == (0, 1, 1)
