@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from settlekit import schemas
 from settlekit.llm.id_filter import id_bitmap, maybe_in, maybe_marked
-from settlekit.operators.legs import known_accounts
+from settlekit.operators.legs import in_period, known_accounts
 from settlekit.operators.lines import StatementInputs
 from settlekit.operators.statement import account_statement
 from settlekit.runtime import materialize, passing
@@ -113,7 +113,8 @@ def _refresh(tables, statements_dir: str, prints_dir: str) -> None:
         buckets = [r[0] for r in units.where(F.col("period") == period).select("account_bucket").collect()]
         ledger = tables.ledger.where(_bucket(F.col("account_id")).isin(buckets))
         start, end = f"{period} 00:00:00", _month_end(period)
-        inputs = StatementInputs(TablesView(tables, ledger=ledger), start, end)
+        legs = ledger.where(in_period("created_at", start, end))
+        inputs = StatementInputs(with_sales_of(tables, ledger, legs), start, end)
         fresh = account_statement(inputs).withColumns(
             {"period": F.lit(period), "account_bucket": _bucket(F.col("ledger_account_id"))}
         )
